@@ -11,7 +11,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+# Longest plan text Spark builds for logs and events; deep plans stay cheap.
+PLAN_STRING_LIMIT = 200_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lendwatch") -> SparkSession:
@@ -27,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lendw
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.maxPlanStringLength", str(PLAN_STRING_LIMIT))
         .getOrCreate()
     )
 
@@ -51,3 +56,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate result in the shared checkpoint folder.
+
+    Used at stage boundaries of multi-step operators: it ends the lineage, so
+    later steps neither recompute the earlier ones nor carry their whole plan,
+    and a lost executor costs only the steps after the cut.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

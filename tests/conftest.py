@@ -17,6 +17,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.maxPlanStringLength", "200000")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
         .getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -67,7 +68,7 @@ def close(a, b, rel=1e-9, abs_=1e-9):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, rel, abs_) for x, y in zip(a, b))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
         return a.replace(tzinfo=None) == b.replace(tzinfo=None)
     return a == b
 
