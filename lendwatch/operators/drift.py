@@ -116,8 +116,12 @@ def _join_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 def binned_shares(window: DataFrame, base: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     """day, segments..., column_name, bin, a (window share), b (baseline share), count_used."""
+    return binned_shares_with_edges(window, base, decile_edges(base, segments), segments)
+
+
+def binned_shares_with_edges(window: DataFrame, base: DataFrame, edges: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
+    """As ``binned_shares`` with precomputed baseline edges."""
     groups = [*segments, "column_name"]
-    edges = decile_edges(base, segments)
     profile = cut(bin_profile(base, edges, segments).select(*groups, "bin", F.col("share").alias("b")))
     wc = bin_counts(window, edges, ["day", *segments], segments)
     wtot = wc.groupBy("day", *groups).agg(F.sum("cnt").alias("count_used"))

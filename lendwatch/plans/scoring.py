@@ -221,3 +221,15 @@ WITH {scorecard_cte('v1')}
 SELECT m.applicant_id, m.scored_at, {scorecard_probability('wv', 'm')} AS prob_v1
 FROM monitor_source m CROSS JOIN wv
 """
+
+
+def custom_batch_model(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """Run the multi-step screening model over batches of current applications."""
+    from lendwatch.operators.batch_model import ScreeningModel, run_batch_model
+
+    card = SC.load_scorecard(weights(spark, data_dir), version)
+    if card is None:
+        raise ValueError(f"no scorecard rows for version {version!r}")
+    model = ScreeningModel(intercept=card.intercept, terms=card.terms)
+    cur = current(spark, data_dir)
+    return run_batch_model(cur, model, ["applicant_id", *S.FEATURES_TABLE_ORDER], ScreeningModel.OUTPUT)
