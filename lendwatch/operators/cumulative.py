@@ -132,53 +132,63 @@ def asof_lookup(
     ``asof_``) and ``asof_value``. Grouping columns shared by both sides
     (e.g. a column name) must be listed in ``groups``; points may carry extra
     keys (e.g. a day) that the table does not have.
+
+    Buckets span each group's table range. Within a bucket, a sort of the
+    union of points and table rows forward-fills the last table row; a point
+    before the bucket's first table row takes the carry-in, the last table
+    row of the earlier buckets, which comes from a table of at most
+    ``buckets`` rows per group. The only large shuffle is the one sort.
     """
     groups = list(groups)
     pcols = points.columns
-    p = points.select(
-        *[F.col(g) for g in groups],
+    carried = ["asof_value", *[f"asof_{c}" for c in payload]]
+    rng = table.groupBy(*groups).agg(
+        F.min(F.col(table_value).cast("double")).alias("_lo"), F.max(F.col(table_value).cast("double")).alias("_hi")
+    )
+
+    def bucketed(df: DataFrame, value: str) -> DataFrame:
+        joined = _join_on_groups(df, rng, groups) if groups else df.crossJoin(F.broadcast(rng))
+        return joined.withColumn("_bkt", _bucket(F.col(value).cast("double"), F.col("_lo"), F.col("_hi"), buckets)).drop(
+            "_lo", "_hi"
+        )
+
+    pt_type = points.select(F.struct(*[F.col(c) for c in pcols]).alias("s")).schema["s"].dataType
+    p = bucketed(points, point_value).select(
+        *groups,
+        "_bkt",
         F.col(point_value).cast("double").alias("_v"),
         F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in pcols]).alias("_pt"),
         *[F.lit(None).cast(table.schema[c].dataType).alias(f"asof_{c}") for c in payload],
         F.lit(None).cast("double").alias("asof_value"),
     )
-    t = table.select(
-        *[F.col(g) for g in groups],
+    t = bucketed(table, table_value).select(
+        *groups,
+        "_bkt",
         F.col(table_value).cast("double").alias("_v"),
         F.lit(0).alias("_side"),
-        F.lit(None).cast(points.select(F.struct(*[F.col(c) for c in pcols]).alias("s")).schema["s"].dataType).alias("_pt"),
+        F.lit(None).cast(pt_type).alias("_pt"),
         *[F.col(c).alias(f"asof_{c}") for c in payload],
         F.col(table_value).cast("double").alias("asof_value"),
     )
-    both = with_buckets(p.unionByName(t), groups, "_v", buckets, None)
-    carried = ["asof_value", *[f"asof_{c}" for c in payload]]
     keys = groups + ["_bkt"]
     # Table rows sort before points at the same value, so "at or below" holds.
     within = Window.partitionBy(*keys).orderBy("_v", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = both.withColumns({c: F.last(F.col(c), ignorenulls=True).over(within) for c in carried})
+    filled = p.unionByName(t).withColumns({c: F.last(F.col(c), ignorenulls=True).over(within) for c in carried})
+    pts = filled.where(F.col("_side") == 1)
 
-    # Carry-in: the last table row of all earlier buckets of the group.
-    last_in_bucket = (
-        both.where(F.col("_side") == 0)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("_v")).alias("_last"))
-    )
+    last_in_bucket = t.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("_v")).alias("_last"))
+    grid = rng.select(*groups, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bkt"))
     across = Window.partitionBy(*groups).orderBy("_bkt") if groups else Window.orderBy("_bkt")
-    bucket_ids = both.select(*keys).distinct()
-    carry = _join_left_on_groups(bucket_ids, last_in_bucket, groups, ["_bkt"])
-    carry = carry.withColumn(
-        "_carry", F.last(F.col("_last"), ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*keys, "_carry")
-
-    pts = filled.where(F.col("_side") == 1)
+    carry = _join_left_on_groups(grid, last_in_bucket, groups, ["_bkt"]).select(
+        *keys, F.last(F.col("_last"), ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
     pts = _join_left_on_groups(pts, carry, groups, ["_bkt"])
     use_carry = F.col("asof_value").isNull()
-    out = pts.select(
+    return pts.select(
         "_pt.*",
         *[F.when(use_carry, F.col(f"_carry.{c}")).otherwise(F.col(c)).alias(c) for c in carried],
     )
-    return out
 
 
 def _join_left_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], extra: Sequence[str]) -> DataFrame:

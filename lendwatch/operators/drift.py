@@ -74,17 +74,32 @@ def decile_edges(base_values: DataFrame, segments: Sequence[str] = (), parts: in
     return cut(_join_on_groups(totals, edges, groups).select(*groups, "edges", "n_used"))
 
 
-def _bin(value: Column, edges: Column) -> Column:
-    return F.size(F.filter(edges, lambda e: e < value))
+MAX_EDGES = 9
+
+
+def _edge_columns(edges: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """The edges table with one column per edge slot (at most nine, null-padded)."""
+    return edges.select(
+        *segments, "column_name", *[F.try_element_at("edges", F.lit(k + 1)).alias(f"_e{k}") for k in range(MAX_EDGES)]
+    )
+
+
+def _bin_of(value: Column) -> Column:
+    """Number of edges strictly below the value: plain arithmetic, no lambdas."""
+    total = F.lit(0)
+    for k in range(MAX_EDGES):
+        total = total + F.coalesce((F.col(f"_e{k}") < value).cast("int"), F.lit(0))
+    return total
 
 
 def bin_counts(values: DataFrame, edges: DataFrame, keys: Sequence[str], segments: Sequence[str]) -> DataFrame:
-    e = edges.select(*segments, "column_name", "edges")
+    """Counts per bin. The edge table has one row per (segment, column) with at
+    most nine numbers, so it is broadcast and the value rows never shuffle
+    before their partial counts."""
+    e = _edge_columns(edges, segments)
     e = F.broadcast(e) if not segments else e
     joined = _join_on_groups(values, e, [*segments, "column_name"])
-    return joined.groupBy(*keys, "column_name", _bin(F.col("value"), F.col("edges")).alias("bin")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    return joined.groupBy(*keys, "column_name", _bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def bin_profile(base_values: DataFrame, edges: DataFrame, segments: Sequence[str] = ()) -> DataFrame:

@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lendw
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -59,13 +60,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result in the shared checkpoint folder.
+    """Materialise an intermediate result as a Parquet table in the shared folder.
 
     Used at stage boundaries of multi-step operators: it ends the lineage, so
     later steps neither recompute the earlier ones nor carry their whole plan,
-    and a lost executor costs only the steps after the cut.
+    a lost executor costs only the steps after the cut, and the columnar copy
+    is cheap to write and read back with column pruning.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "stages")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
