@@ -95,3 +95,24 @@ def test_arrival_stream_skip_run_skip_restart(spark):
     out = AR.read_log(spark, log)
     assert out.count() == 57 and out.select("applicant_id").distinct().count() == 57
     assert out.where(F.col("decision").isNull()).count() == 0
+
+
+def test_tree_shap_adds_up_to_log_odds(spark, small_model):
+    import math as _m
+
+    from lendwatch.operators.explain import imputer_fill_values, tree_shap
+
+    apps, model = small_model
+    path = f"{fresh()}/model"
+    model.write().save(path)
+    shap = tree_shap(apps, model, path, TR.FEATURES, imputer_fill_values(model, TR.FEATURES))
+    per = shap.groupBy("applicant_id").agg(
+        F.sum("attribution").alias("s"), F.first("base_value").alias("b"), F.first("log_odds").alias("z"), F.count("*").alias("n")
+    )
+    probs = TR.predict(model, apps).select("applicant_id", "prob_default")
+    rows = per.join(probs, "applicant_id").collect()
+    assert len(rows) == 3000
+    for r in rows:
+        assert r["n"] == 17
+        assert _m.isclose(r["s"] + r["b"], r["z"], abs_tol=1e-9)
+        assert _m.isclose(1 / (1 + _m.exp(-r["z"])), r["prob_default"], abs_tol=1e-9)
