@@ -116,3 +116,61 @@ def test_tree_shap_adds_up_to_log_odds(spark, small_model):
         assert r["n"] == 17
         assert _m.isclose(r["s"] + r["b"], r["z"], abs_tol=1e-9)
         assert _m.isclose(1 / (1 + _m.exp(-r["z"])), r["prob_default"], abs_tol=1e-9)
+
+
+def test_tree_shap_equals_brute_force_shapley(spark, small_model):
+    """Exact Shapley values by enumerating feature subsets of the tree's own
+    conditional expectation (recursive cover-weighted descent)."""
+    import itertools
+    import math as _m
+    import os
+
+    import numpy as np
+    import pandas as pd
+
+    from lendwatch.operators.explain import imputer_fill_values, tree_shap
+
+    apps, model = small_model
+    path = f"{fresh()}/model"
+    model.write().save(path)
+    gbt_dir = [d for d in os.listdir(f"{path}/stages") if "GBT" in d][0]
+    nodes = pd.read_parquet(f"{path}/stages/{gbt_dir}/data")
+    weights = model.stages[-1].treeWeights
+    trees = {}
+    for _, r in nodes.iterrows():
+        n = r["nodeData"]
+        trees.setdefault(r["treeID"], {})[n["id"]] = n
+
+    def expvalue(tree, node_id, x, known):
+        n = tree[node_id]
+        if n["leftChild"] < 0:
+            return n["prediction"]
+        f, t = n["split"]["featureIndex"], n["split"]["leftCategoriesOrThreshold"][0]
+        left, right = tree[n["leftChild"]], tree[n["rightChild"]]
+        if f in known:
+            return expvalue(tree, n["leftChild"] if x[f] <= t else n["rightChild"], x, known)
+        c = n["impurityStats"][0]
+        return (left["impurityStats"][0] * expvalue(tree, n["leftChild"], x, known)
+                + right["impurityStats"][0] * expvalue(tree, n["rightChild"], x, known)) / c
+
+    def value(x, known):
+        return sum(2 * weights[t] * expvalue(tree, min(tree), x, known) for t, tree in trees.items())
+
+    used = sorted({n["split"]["featureIndex"] for tree in trees.values() for n in tree.values() if n["leftChild"] >= 0})
+    fill = imputer_fill_values(model, TR.FEATURES)
+    sample = apps.orderBy("applicant_id").limit(3)
+    got = {(r["applicant_id"], r["feature"]): r["attribution"]
+           for r in tree_shap(sample, model, path, TR.FEATURES, fill).collect()}
+    for row in sample.collect():
+        x = np.array([fill[f] if row[f] is None or row[f] != row[f] else float(row[f]) for f in TR.FEATURES])
+        d = len(used)
+        for i in used:
+            others = [j for j in used if j != i]
+            phi = 0.0
+            for k in range(d):
+                w = _m.factorial(k) * _m.factorial(d - k - 1) / _m.factorial(d)
+                for s in itertools.combinations(others, k):
+                    phi += w * (value(x, set(s) | {i}) - value(x, set(s)))
+            assert _m.isclose(got[(row["applicant_id"], TR.FEATURES[i])], phi, abs_tol=1e-9)
+        for j in set(range(17)) - set(used):
+            assert got[(row["applicant_id"], TR.FEATURES[j])] == 0.0
