@@ -53,6 +53,23 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.feature_range_check(applications(spark, data_dir))
 
 
+def _range_check_sql() -> str:
+    oor, miss = [], []
+    for f in S.FEATURES_TABLE_ORDER:
+        lo, hi = S.FEATURE_RANGES[f]
+        oor.append(f"CASE WHEN {f} IS NOT NULL AND (isnan({f}::DOUBLE) OR {f} < {lo!r} OR {f} > {hi!r}) THEN '{f}' END")
+        miss.append(f"CASE WHEN {f} IS NULL THEN '{f}' END")
+    return (
+        "SELECT * FROM (SELECT applicant_id, submitted_at, "
+        f"list_filter([{', '.join(oor)}], lambda x: x IS NOT NULL) AS out_of_range, "
+        f"list_filter([{', '.join(miss)}], lambda x: x IS NOT NULL) AS missing FROM loan_applications) "
+        "WHERE len(out_of_range) > 0 OR len(missing) > 0"
+    )
+
+
+FEATURE_RANGE_CHECK_SQL = _range_check_sql()
+
+
 def apply_form_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.apply_form_defaults(applications(spark, data_dir))
 
@@ -107,6 +124,24 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.standardize(cur)
 
 
+def _standardize_sql() -> str:
+    parts = []
+    for f in S.FEATURES_TABLE_ORDER:
+        x = f"(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END)"
+        parts.append(
+            f"SELECT applicant_id, '{f}' AS feature, CASE WHEN st.s_{f} > 0 THEN ({x} - st.m_{f}) / st.s_{f} END AS z FROM cur, st"
+        )
+    stats = ", ".join(
+        f"avg(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END) AS m_{f}, "
+        f"stddev_samp(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END) AS s_{f}"
+        for f in S.FEATURES_TABLE_ORDER
+    )
+    return f"WITH {CURRENT_APPLICATIONS_CTE}, st AS (SELECT {stats} FROM cur)\n" + "\nUNION ALL ".join(parts)
+
+
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
+
+
 def generate_sample_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One synthetic applicant per order key of the orders table."""
     from lendwatch.sources.synthetic import synthetic_applicants

@@ -105,6 +105,20 @@ def monthly_full_refresh(spark: SparkSession, data_dir: str, version: str = "V1"
     return spark.read.parquet(f"{out_dir}/scored")
 
 
+def _monthly_sql() -> str:
+    from lendwatch.plans.sql_parts import CURRENT_APPLICATIONS_CTE, scorecard_cte, scorecard_probability
+
+    used = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f}::DOUBLE)" for f in S.FEATURES_TABLE_ORDER)
+    return (
+        f"WITH {CURRENT_APPLICATIONS_CTE}, {scorecard_cte('v1')}\n"
+        f"SELECT cur.applicant_id, {', '.join('cur.' + f for f in S.FEATURES_MODEL_ORDER)}, "
+        f"{scorecard_probability('wv', 'cur')} AS prob_default FROM cur, wv WHERE {used}"
+    )
+
+
+MONTHLY_FULL_REFRESH_SQL = _monthly_sql()
+
+
 # ------------------------------------------------------------ weekly append
 
 

@@ -12,6 +12,14 @@ from lendwatch.operators import drift as DR
 from lendwatch.operators import monitor as M
 from lendwatch.operators import ranking as R
 from lendwatch.operators.outcomes import attach_latest_outcomes as attach
+from lendwatch.plans.sql_parts import (
+    GOOD_BASELINE_ROW_SQL,
+    GOOD_ROW_SQL,
+    NORM_LABEL_SQL,
+    decile_edges_sql,
+    monitored_values_sql,
+    performance_sql,
+)
 from lendwatch.session import new_run_dir
 from lendwatch.sources.tables import read_table
 
@@ -208,3 +216,158 @@ def regression_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendwatch.operators.regression import daily_regression_metrics, lineitem_regression_monitor
 
     return daily_regression_metrics(lineitem_regression_monitor(read_table(spark, data_dir, "lineitem")))
+
+
+DAILY_PERFORMANCE_REPORT_SQL = performance_sql("monitor_source", "scored_at::DATE")
+SEGMENT_PERFORMANCE_SQL = performance_sql("monitor_source", "scored_at::DATE", segment="product_type")
+WINDOWED_PERFORMANCE_SQL = performance_sql(
+    "monitor_source", "time_bucket(INTERVAL 7 DAY, scored_at, TIMESTAMP '1970-01-01')", key_name="window_start"
+)
+
+_USED_SCORE_SQL = "prob_default IS NOT NULL AND NOT isnan(prob_default) AND prob_default BETWEEN 0 AND 1 AND actual_default IS NOT NULL"
+
+_ROC_CTE = f"""cnt AS (SELECT prob_default AS p, count(*) FILTER (WHERE actual_default = 1) AS pos,
+                      count(*) FILTER (WHERE actual_default = 0) AS neg
+               FROM monitor_source WHERE {_USED_SCORE_SQL} GROUP BY 1),
+tot AS (SELECT sum(pos)::DOUBLE AS tp_all, sum(neg)::DOUBLE AS tn_all FROM cnt),
+cum AS (SELECT *, sum(pos) OVER (ORDER BY p DESC) AS cp, sum(neg) OVER (ORDER BY p DESC) AS cn FROM cnt)"""
+
+RANKING_METRICS_SQL = f"""
+WITH {_ROC_CTE}
+SELECT CASE WHEN tp_all > 0 AND tn_all > 0 THEN sum(neg * (cp - pos + pos / 2.0)) / (tp_all * tn_all) END AS auc,
+       CASE WHEN tp_all > 0 AND tn_all > 0 THEN greatest(max(cp / tp_all - cn / tn_all), 0) END AS ks,
+       CASE WHEN tp_all > 0 AND tn_all > 0 THEN 2 * sum(neg * (cp - pos + pos / 2.0)) / (tp_all * tn_all) - 1 END AS gini,
+       (SELECT count(*) FROM monitor_source WHERE {_USED_SCORE_SQL})::BIGINT AS count_used,
+       tp_all::BIGINT AS positives
+FROM cum CROSS JOIN tot GROUP BY tp_all, tn_all
+"""
+
+ROC_CURVE_SQL = f"""
+WITH {_ROC_CTE}
+SELECT p AS threshold, cp / tp_all AS tpr, cn / tn_all AS fpr FROM cum CROSS JOIN tot WHERE tp_all > 0 AND tn_all > 0
+UNION ALL SELECT NULL, 0.0, 0.0 FROM tot WHERE tp_all > 0 AND tn_all > 0
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH u AS (SELECT (prob_default > 0.5)::INT AS pred, actual_default AS a FROM monitor_source WHERE {_USED_SCORE_SQL}),
+c AS (SELECT count(*) FILTER (WHERE pred = 1 AND a = 1)::DOUBLE AS tp, count(*) FILTER (WHERE pred = 1 AND a = 0)::DOUBLE AS fp,
+             count(*) FILTER (WHERE pred = 0 AND a = 1)::DOUBLE AS fn, count(*) FILTER (WHERE pred = 0 AND a = 0)::DOUBLE AS tn,
+             count(*)::DOUBLE AS n FROM u),
+m AS (SELECT *, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS r0,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS r1,
+             tn + fp AS s0, tp + fn AS s1 FROM c),
+f AS (SELECT *, CASE WHEN p0 + r0 <> 0 THEN 2 * p0 * r0 / (p0 + r0) END AS f0,
+                CASE WHEN p1 + r1 <> 0 THEN 2 * p1 * r1 / (p1 + r1) END AS f1,
+                CASE WHEN n > 0 THEN (tp + tn) / n END AS acc FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1::BIGINT FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, n::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, n::BIGINT FROM f
+"""
+
+_STAT_UNION = "\nUNION ALL ".join(
+    f"SELECT scored_at::DATE AS day, '{c}' AS column_name, {c}::DOUBLE AS v FROM monitor_source WHERE scored_at IS NOT NULL"
+    for c in S.MONITORED_COLUMNS
+)
+
+DAILY_STAT_REPORT_SQL = f"""
+WITH v AS ({_STAT_UNION}),
+a AS (SELECT day, column_name, count(v)::DOUBLE AS c, count(*) FILTER (WHERE v IS NULL)::DOUBLE AS cn,
+             min(v) FILTER (WHERE NOT isnan(v)) AS mn, max(v) FILTER (WHERE NOT isnan(v)) AS mx,
+             avg(v) FILTER (WHERE NOT isnan(v)) AS av, sum(v) FILTER (WHERE NOT isnan(v)) AS sm, count(*)::BIGINT AS n
+      FROM v GROUP BY 1, 2)
+SELECT day, column_name, 'COUNT' AS metric, c AS metric_value, n AS count_used FROM a
+UNION ALL SELECT day, column_name, 'COUNT_NULL', cn, n FROM a
+UNION ALL SELECT day, column_name, 'MIN', mn, n FROM a
+UNION ALL SELECT day, column_name, 'MAX', mx, n FROM a
+UNION ALL SELECT day, column_name, 'AVG', av, n FROM a
+UNION ALL SELECT day, column_name, 'SUM', sm, n FROM a
+"""
+
+_WINDOW_VALUES_SQL = monitored_values_sql(
+    "monitor_source", f"coalesce({GOOD_ROW_SQL}, false)", "scored_at::DATE AS day", S.MONITORED_COLUMNS
+)
+_BASE_VALUES_SQL = monitored_values_sql(
+    "monitor_baseline", f"coalesce({GOOD_BASELINE_ROW_SQL}, false)", "1 AS one", S.MONITORED_COLUMNS
+)
+
+DAILY_MEAN_SHIFT_SQL = f"""
+WITH w AS {_WINDOW_VALUES_SQL}, b AS {_BASE_VALUES_SQL},
+bm AS (SELECT column_name, avg(value) AS m FROM b GROUP BY 1)
+SELECT day, column_name, avg(value) - any_value(bm.m) AS metric_value, count(*)::BIGINT AS count_used
+FROM w JOIN bm USING (column_name) GROUP BY 1, 2
+"""
+
+_SHARES_SQL = f"""
+w AS {_WINDOW_VALUES_SQL}, b AS {_BASE_VALUES_SQL},
+e AS ({decile_edges_sql('b')}),
+ne AS (SELECT column_name, count(*) AS k FROM e GROUP BY 1),
+bb AS (SELECT b.column_name, (SELECT count(*) FROM e WHERE e.column_name = b.column_name AND e.value < b.value) AS bin FROM b),
+bs AS (SELECT column_name, bin, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS s FROM bb GROUP BY 1, 2),
+wb AS (SELECT w.day, w.column_name, (SELECT count(*) FROM e WHERE e.column_name = w.column_name AND e.value < w.value) AS bin FROM w),
+wt AS (SELECT day, column_name, count(*) AS n FROM w GROUP BY 1, 2),
+wc AS (SELECT day, column_name, bin, count(*) AS c FROM wb GROUP BY 1, 2, 3),
+grid AS (SELECT wt.day, wt.column_name, wt.n, g.bin FROM wt JOIN ne USING (column_name), range(0, ne.k + 1) AS g(bin)),
+sh AS (SELECT grid.day, grid.column_name, grid.n, coalesce(wc.c, 0) / grid.n::DOUBLE AS a, coalesce(bs.s, 0) AS b
+       FROM grid LEFT JOIN wc USING (day, column_name, bin) LEFT JOIN bs USING (column_name, bin))"""
+
+DAILY_PSI_DRIFT_SQL = f"""
+WITH {_SHARES_SQL}
+SELECT day, column_name, sum((greatest(a, 1e-4) - greatest(b, 1e-4)) * ln(greatest(a, 1e-4) / greatest(b, 1e-4))) AS metric_value,
+       any_value(n)::BIGINT AS count_used
+FROM sh GROUP BY 1, 2
+"""
+
+DAILY_JS_DRIFT_SQL = f"""
+WITH {_SHARES_SQL}
+SELECT day, column_name,
+       sqrt(greatest(0.5 * sum(CASE WHEN a > 0 THEN a * log2(a / ((a + b) / 2)) ELSE 0 END)
+                   + 0.5 * sum(CASE WHEN b > 0 THEN b * log2(b / ((a + b) / 2)) ELSE 0 END), 0)) AS metric_value,
+       any_value(n)::BIGINT AS count_used
+FROM sh GROUP BY 1, 2
+"""
+
+DAILY_WASSERSTEIN_DRIFT_SQL = f"""
+WITH w AS {_WINDOW_VALUES_SQL}, b AS {_BASE_VALUES_SQL},
+wt AS (SELECT day, column_name, count(*) AS n FROM w GROUP BY 1, 2),
+bt AS (SELECT column_name, count(*) AS n FROM b GROUP BY 1),
+tagged AS (SELECT day, column_name, value, 1 AS iw, 0 AS ib FROM w
+           UNION ALL SELECT wt.day, b.column_name, b.value, 0, 1 FROM b JOIN wt USING (column_name)),
+agg AS (SELECT day, column_name, value, sum(iw) AS cw, sum(ib) AS cb FROM tagged GROUP BY ALL),
+f AS (SELECT *, sum(cw) OVER (PARTITION BY day, column_name ORDER BY value) AS fw,
+               sum(cb) OVER (PARTITION BY day, column_name ORDER BY value) AS fb,
+               lead(value) OVER (PARTITION BY day, column_name ORDER BY value) AS nxt FROM agg)
+SELECT f.day, f.column_name,
+       sum(CASE WHEN nxt IS NULL THEN 0 ELSE abs(fw / wt.n::DOUBLE - fb / bt.n::DOUBLE) * (nxt - value) END) AS metric_value,
+       any_value(wt.n)::BIGINT AS count_used
+FROM f JOIN wt USING (day, column_name) JOIN bt USING (column_name) GROUP BY 1, 2
+"""
+
+BASELINE_BIN_PROFILE_SQL = f"""
+WITH b AS {_BASE_VALUES_SQL},
+e AS ({decile_edges_sql('b')}),
+el AS (SELECT column_name, list(value ORDER BY value) AS edges FROM e GROUP BY 1),
+bt AS (SELECT column_name, count(*) AS n FROM b GROUP BY 1),
+bb AS (SELECT b.column_name, (SELECT count(*) FROM e WHERE e.column_name = b.column_name AND e.value < b.value) AS bin FROM b),
+bc AS (SELECT column_name, bin, count(*) AS c FROM bb GROUP BY 1, 2),
+grid AS (SELECT el.column_name, el.edges, g.bin FROM el, range(0, len(el.edges) + 1) AS g(bin))
+SELECT grid.column_name, grid.bin::INTEGER AS bin,
+       CASE WHEN grid.bin > 0 THEN grid.edges[grid.bin] END AS lower,
+       CASE WHEN grid.bin < len(grid.edges) THEN grid.edges[grid.bin + 1] END AS upper,
+       coalesce(bc.c, 0) / bt.n::DOUBLE AS share, bt.n::BIGINT AS n_used
+FROM grid JOIN bt USING (column_name) LEFT JOIN bc USING (column_name, bin)
+"""
+
+MERGE_LATE_OUTCOMES_SQL = r"""
+WITH lo AS (
+  SELECT upper(regexp_replace(applicant_id, '^\s+|\s+$', '', 'g')) AS id_key, max((observed_at, default_18m)) AS m
+  FROM outcomes WHERE default_18m IS NOT NULL GROUP BY 1
+)
+SELECT s.* REPLACE (coalesce(lo.m[2], s.actual_default)::INTEGER AS actual_default)
+FROM monitor_source s LEFT JOIN lo ON upper(regexp_replace(s.applicant_id, '^\s+|\s+$', '', 'g')) = lo.id_key
+"""
+
+LATE_LABEL_PERFORMANCE_REFRESH_SQL = f"WITH merged AS ({MERGE_LATE_OUTCOMES_SQL})" + performance_sql(
+    "merged", "scored_at::DATE"
+).replace("WITH g AS", ", g AS", 1)

@@ -110,6 +110,50 @@ def scorecard_attributions(spark: SparkSession, data_dir: str, version: str = "v
     return SC.scorecard_attributions(cur, card)
 
 
+def _attributions_sql() -> str:
+    parts = []
+    for f in S.FEATURES_MODEL_ORDER:
+        x = f"(CASE WHEN isnan(cur.{f}::DOUBLE) THEN NULL ELSE cur.{f}::DOUBLE END)"
+        parts.append(
+            f"SELECT cur.applicant_id, '{f}' AS feature, wv.w_{f} * ({x} - mn.m_{f}) AS contribution "
+            f"FROM cur, wv, mn WHERE coalesce(wv.w_{f}, 0.0) <> 0.0"
+        )
+    means = ", ".join(
+        f"avg(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END) AS m_{f}" for f in S.FEATURES_MODEL_ORDER
+    )
+    return f"WITH {CURRENT_APPLICATIONS_CTE}, {scorecard_cte('v1')}, mn AS (SELECT {means} FROM cur)\n" + "\nUNION ALL ".join(parts)
+
+
+SCORECARD_ATTRIBUTIONS_SQL = _attributions_sql()
+
+
+def _alias_scorecard_cte(alias: str, name: str) -> str:
+    cols = ["max(CASE WHEN feature = '(intercept)' THEN weight END) AS w0"]
+    for f in S.FEATURES_MODEL_ORDER:
+        cols.append(f"max(CASE WHEN feature = '{f}' THEN weight END) AS w_{f}")
+        cols.append(f"max(CASE WHEN feature = '{f}' THEN centre END) AS c_{f}")
+    return (
+        f"{name} AS (SELECT {', '.join(cols)} FROM (SELECT DISTINCT * FROM scorecard_weights) "
+        f"WHERE lower(trim(model_version)) = (SELECT lower(trim(model_version)) FROM model_aliases "
+        f"WHERE lower(trim(alias)) = '{alias}' ORDER BY set_at DESC LIMIT 1))"
+    )
+
+
+def _aliased_probability(name: str) -> str:
+    """Probability under an aliased version, null when the version has no rows."""
+    return f"CASE WHEN {name}.w0 IS NOT NULL THEN {scorecard_probability(name, 'cur')} END"
+
+
+ALIAS_DECISION_COMPARISON_SQL = f"""
+WITH {CURRENT_APPLICATIONS_CTE}, {_alias_scorecard_cte('production', 'wa')}, {_alias_scorecard_cte('challenger', 'wb')},
+s AS (SELECT cur.applicant_id, {_aliased_probability('wa')} AS prob_a, {_aliased_probability('wb')} AS prob_b
+      FROM cur, wa, wb),
+d AS (SELECT *, CASE WHEN prob_a > 0.35 THEN 'DECLINE' WHEN prob_a <= 0.35 THEN 'APPROVE' END AS decision_a,
+                CASE WHEN prob_b > 0.35 THEN 'DECLINE' WHEN prob_b <= 0.35 THEN 'APPROVE' END AS decision_b FROM s)
+SELECT *, coalesce(decision_a IS NOT NULL AND decision_b IS NOT NULL AND decision_a <> decision_b, false) AS changed FROM d
+"""
+
+
 def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_aliases")
 
