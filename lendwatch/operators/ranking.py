@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.functions.columns import safe_div
 from lendwatch.operators.cumulative import _join_on_groups, running_totals
+from lendwatch.session import cut
 
 
 def used_scores(df: DataFrame, score: str = "prob_default", actual: str = "actual_default") -> DataFrame:
@@ -43,7 +44,9 @@ def roc_points(
     """One row per group and distinct score: pos, neg, cum_pos and cum_neg
     (counts at scores >= this one), P and N (group totals)."""
     groups = list(groups)
-    counts = class_counts(df, groups, score, actual).withColumn("_ord", -F.col("_s"))
+    # One scan of the scored rows; the counts (one row per group and distinct
+    # score) feed the running totals, the bucket totals and the class totals.
+    counts = cut(class_counts(df, groups, score, actual).withColumn("_ord", -F.col("_s")))
     dom = (-domain[1], -domain[0]) if domain else None
     cum = running_totals(counts, groups, "_ord", ["pos", "neg"], domain=dom)
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
