@@ -237,3 +237,21 @@ def daily_monitoring_run(
     ).where(F.col("day") == F.lit(day))
     alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/run_date={run_date}")
     return stacked
+
+
+def _daily_run_sql() -> str:
+    from lendwatch.plans.monitoring import DAILY_PERFORMANCE_REPORT_SQL, DAILY_STAT_REPORT_SQL, _PSI_SELECT, _SHARES_SQL
+
+    last = "(SELECT max(scored_at::DATE) FROM monitor_source)"
+    return f"""
+WITH {_SHARES_SQL},
+psi AS (SELECT day, column_name, {_PSI_SELECT} FROM sh GROUP BY 1, 2),
+perf AS ({DAILY_PERFORMANCE_REPORT_SQL}),
+st AS ({DAILY_STAT_REPORT_SQL})
+SELECT day, 'performance' AS family, NULL AS column_name, metric, metric_value, count_used FROM perf WHERE day = {last}
+UNION ALL SELECT day, 'drift', column_name, 'POPULATION_STABILITY_INDEX', metric_value, count_used FROM psi WHERE day = {last}
+UNION ALL SELECT day, 'stat', column_name, metric, metric_value, count_used FROM st WHERE day = {last}
+"""
+
+
+DAILY_MONITORING_RUN_SQL = _daily_run_sql()

@@ -299,18 +299,33 @@ SELECT day, column_name, avg(value) - any_value(bm.m) AS metric_value, count(*):
 FROM w JOIN bm USING (column_name) GROUP BY 1, 2
 """
 
-_SHARES_SQL = f"""
-w AS {_WINDOW_VALUES_SQL}, b AS {_BASE_VALUES_SQL},
-e AS ({decile_edges_sql('b')}),
-ne AS (SELECT column_name, count(*) AS k FROM e GROUP BY 1),
-bb AS (SELECT b.column_name, (SELECT count(*) FROM e WHERE e.column_name = b.column_name AND e.value < b.value) AS bin FROM b),
-bs AS (SELECT column_name, bin, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS s FROM bb GROUP BY 1, 2),
-wb AS (SELECT w.day, w.column_name, (SELECT count(*) FROM e WHERE e.column_name = w.column_name AND e.value < w.value) AS bin FROM w),
-wt AS (SELECT day, column_name, count(*) AS n FROM w GROUP BY 1, 2),
-wc AS (SELECT day, column_name, bin, count(*) AS c FROM wb GROUP BY 1, 2, 3),
-grid AS (SELECT wt.day, wt.column_name, wt.n, g.bin FROM wt JOIN ne USING (column_name), range(0, ne.k + 1) AS g(bin)),
-sh AS (SELECT grid.day, grid.column_name, grid.n, coalesce(wc.c, 0) / grid.n::DOUBLE AS a, coalesce(bs.s, 0) AS b
-       FROM grid LEFT JOIN wc USING (day, column_name, bin) LEFT JOIN bs USING (column_name, bin))"""
+def _shares_sql(segment: str | None = None) -> str:
+    """CTEs ending in sh(day, [segment,] column_name, n, a, b): window and baseline bin shares."""
+    if segment:
+        seg_w = f"scored_at::DATE AS day, {NORM_LABEL_SQL.format(c=segment)} AS {segment}"
+        seg_b = f"{NORM_LABEL_SQL.format(c=segment)} AS {segment}"
+        w = monitored_values_sql("monitor_source", f"coalesce({GOOD_ROW_SQL}, false)", seg_w, S.MONITORED_COLUMNS)
+        b = monitored_values_sql("monitor_baseline", f"coalesce({GOOD_BASELINE_ROW_SQL}, false)", seg_b, S.MONITORED_COLUMNS)
+        sg, on = f"{segment}, ", f"e.{segment} = x.{segment} AND "
+    else:
+        w, b, sg, on = _WINDOW_VALUES_SQL, _BASE_VALUES_SQL, "", ""
+    return f"""
+w AS {w}, b AS {b},
+e AS ({decile_edges_sql('b', sg)}),
+ne AS (SELECT {sg}column_name, count(*) AS k FROM e GROUP BY ALL),
+bb AS (SELECT {sg}x.column_name, (SELECT count(*) FROM e WHERE {on}e.column_name = x.column_name AND e.value < x.value) AS bin FROM b AS x),
+bs AS (SELECT {sg}column_name, bin, c / sum(c) OVER (PARTITION BY {sg}column_name) AS s
+       FROM (SELECT {sg}column_name, bin, count(*) AS c FROM bb GROUP BY ALL)),
+wb AS (SELECT x.day, {sg}x.column_name, (SELECT count(*) FROM e WHERE {on}e.column_name = x.column_name AND e.value < x.value) AS bin FROM w AS x),
+wt AS (SELECT day, {sg}column_name, count(*) AS n FROM w GROUP BY ALL),
+wc AS (SELECT day, {sg}column_name, bin, count(*) AS c FROM wb GROUP BY ALL),
+grid AS (SELECT wt.*, g.bin FROM wt JOIN ne USING ({sg}column_name), range(0, ne.k + 1) AS g(bin)),
+sh AS (SELECT grid.day, {''.join('grid.' + x + ', ' for x in ([segment] if segment else []))}grid.column_name, grid.n,
+              coalesce(wc.c, 0) / grid.n::DOUBLE AS a, coalesce(bs.s, 0) AS b
+       FROM grid LEFT JOIN wc USING (day, {sg}column_name, bin) JOIN bs USING ({sg}column_name, bin))"""
+
+
+_SHARES_SQL = _shares_sql()
 
 DAILY_PSI_DRIFT_SQL = f"""
 WITH {_SHARES_SQL}
@@ -371,3 +386,30 @@ FROM monitor_source s LEFT JOIN lo ON upper(regexp_replace(s.applicant_id, '^\s+
 LATE_LABEL_PERFORMANCE_REFRESH_SQL = f"WITH merged AS ({MERGE_LATE_OUTCOMES_SQL})" + performance_sql(
     "merged", "scored_at::DATE"
 ).replace("WITH g AS", ", g AS", 1)
+
+
+_PSI_SELECT = """sum((greatest(a, 1e-4) - greatest(b, 1e-4)) * ln(greatest(a, 1e-4) / greatest(b, 1e-4))) AS metric_value,
+       any_value(n)::BIGINT AS count_used"""
+
+SEGMENT_DRIFT_SQL = f"""
+WITH {_shares_sql('channel')}
+SELECT day, channel, column_name, {_PSI_SELECT}
+FROM sh GROUP BY 1, 2, 3
+"""
+
+DRIFT_ALERTS_SQL = f"""
+WITH {_SHARES_SQL},
+psi AS (SELECT day, column_name, {_PSI_SELECT} FROM sh GROUP BY 1, 2),
+perf AS ({DAILY_PERFORMANCE_REPORT_SQL}),
+pb AS (SELECT column_name, max(metric_value) AS bound FROM psi
+       WHERE day >= DATE '2024-11-01' AND day < DATE '2024-11-22' GROUP BY 1),
+ab AS (SELECT min(metric_value) AS bound FROM perf WHERE metric = 'ROC_AUC' AND metric_value IS NOT NULL
+       AND day >= DATE '2024-11-01' AND day < DATE '2024-11-22')
+SELECT psi.day, 'POPULATION_STABILITY_INDEX' AS metric, psi.column_name, psi.metric_value, pb.bound
+FROM psi JOIN pb USING (column_name)
+WHERE psi.day >= DATE '2024-11-22' AND psi.day < DATE '2024-12-11' AND psi.metric_value > pb.bound
+UNION ALL
+SELECT perf.day, 'ROC_AUC', NULL, perf.metric_value, ab.bound FROM perf, ab
+WHERE perf.metric = 'ROC_AUC' AND perf.metric_value IS NOT NULL AND perf.day >= DATE '2024-11-22'
+  AND perf.day < DATE '2024-12-11' AND perf.metric_value < ab.bound
+"""

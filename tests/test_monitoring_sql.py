@@ -19,6 +19,10 @@ CASES = [
     (PM.daily_js_drift, PM.DAILY_JS_DRIFT_SQL),
     (PM.daily_wasserstein_drift, PM.DAILY_WASSERSTEIN_DRIFT_SQL),
     (PM.baseline_bin_profile, PM.BASELINE_BIN_PROFILE_SQL),
+    (PM.segment_drift, PM.SEGMENT_DRIFT_SQL),
+    (PM.drift_alerts, PM.DRIFT_ALERTS_SQL),
+    (__import__("lendwatch.plans.jobs", fromlist=["x"]).daily_monitoring_run,
+     __import__("lendwatch.plans.jobs", fromlist=["x"]).DAILY_MONITORING_RUN_SQL),
 ]
 
 
