@@ -148,3 +148,26 @@ def generate_sample_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     keys = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("key"))
     return synthetic_applicants(keys, "key")
+
+
+def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vintage view: current applications per submission month and product,
+    with their default rate among known outcomes (outcomes lag, so recent
+    vintages show few labels)."""
+    cur = A.normalise_labels(A.current_applications(applications(spark, data_dir)), ["product_type"])
+    return cur.groupBy(
+        F.trunc(F.col("submitted_at").cast("date"), "month").alias("vintage"), "product_type"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(S.LABEL).alias("n_labelled"),
+        F.avg(F.col(S.LABEL).cast("double")).alias("default_rate"),
+    )
+
+
+DEFAULT_RATE_BY_VINTAGE_SQL = f"""
+WITH {CURRENT_APPLICATIONS_CTE}
+SELECT date_trunc('month', submitted_at)::DATE AS vintage,
+       upper(regexp_replace(product_type, '^\\s+|\\s+$', '', 'g')) AS product_type,
+       count(*)::BIGINT AS n, count(default_18m)::BIGINT AS n_labelled, avg(default_18m::DOUBLE) AS default_rate
+FROM cur GROUP BY 1, 2
+"""

@@ -91,3 +91,30 @@ SELECT count(*)::BIGINT AS n,
            AS decline_default_rate
 FROM d LEFT JOIN lo USING (id_key)
 """
+
+
+def decision_volume_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly decision volumes: rows, declines, approval rate, mean probability
+    and rows whose probability is missing (approved by the legacy rule)."""
+    from pyspark.sql import functions as F
+
+    from lendwatch.functions.columns import clean_number
+
+    log = decision_log(spark, data_dir)
+    return log.groupBy(F.date_trunc("week", "scored_at").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("decision") == "DECLINE").alias("n_declined"),
+        (F.count_if(F.col("decision") == "APPROVE") / F.count(F.lit(1))).alias("approval_rate"),
+        F.avg(clean_number("prob_default")).alias("avg_prob"),
+        F.count_if(clean_number("prob_default").isNull()).alias("n_missing_prob"),
+    )
+
+
+DECISION_VOLUME_BY_WEEK_SQL = """
+SELECT date_trunc('week', scored_at)::DATE AS week_start, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE decision = 'DECLINE')::BIGINT AS n_declined,
+       count(*) FILTER (WHERE decision = 'APPROVE') / count(*)::DOUBLE AS approval_rate,
+       avg(CASE WHEN NOT isnan(prob_default) THEN prob_default END) AS avg_prob,
+       count(*) FILTER (WHERE prob_default IS NULL OR isnan(prob_default))::BIGINT AS n_missing_prob
+FROM decision_log GROUP BY 1
+"""
