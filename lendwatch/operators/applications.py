@@ -21,17 +21,22 @@ def current_applications(apps: DataFrame, with_submission_count: bool = False) -
     whole row of the latest submission, and partial aggregation folds each
     key's rows map-side, so even a very hot id ships one row per task. With
     ``with_submission_count`` the number of distinct submission times is added
-    as ``n_submissions``.
+    as ``n_submissions``: distinct (id, time) pairs are shuffled on both
+    columns, so a hot id's times spread over many tasks, then counted per id
+    with map-side partial counts.
     """
     cols = apps.columns
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("submitted_at")).alias("_row")]
-    if with_submission_count:
-        aggs.append(F.count_distinct("submitted_at").alias("n_submissions"))
-    out = apps.groupBy("applicant_id").agg(*aggs)
-    select = [F.col(f"_row.{c}").alias(c) for c in cols]
+    latest = apps.groupBy("applicant_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("submitted_at")).alias("_row")
+    )
+    out = latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     if with_submission_count:
-        select.append(F.col("n_submissions"))
-    return out.select(*select)
+        times = apps.select("applicant_id", "submitted_at").distinct()
+        counts = times.groupBy("applicant_id").agg(F.count(F.lit(1)).alias("n_submissions"))
+        out = out.join(counts, "applicant_id", "left").withColumn(
+            "n_submissions", F.coalesce(F.col("n_submissions"), F.lit(0)).cast("long")
+        )
+    return out
 
 
 def normalise_labels(df: DataFrame, columns=("product_type", "channel")) -> DataFrame:

@@ -146,8 +146,15 @@ def asof_lookup(
         F.min(F.col(table_value).cast("double")).alias("_lo"), F.max(F.col(table_value).cast("double")).alias("_hi")
     )
 
+    if not groups:
+        row = rng.collect()[0]  # one row: the table's overall range
+        rng = table.sparkSession.createDataFrame([(row["_lo"], row["_hi"])], "_lo double, _hi double")
+
     def bucketed(df: DataFrame, value: str) -> DataFrame:
-        joined = _join_on_groups(df, rng, groups) if groups else df.crossJoin(F.broadcast(rng))
+        if groups:
+            joined = _join_on_groups(df, rng, groups)
+        else:
+            joined = df.withColumns({"_lo": F.lit(row["_lo"]).cast("double"), "_hi": F.lit(row["_hi"]).cast("double")})
         return joined.withColumn("_bkt", _bucket(F.col(value).cast("double"), F.col("_lo"), F.col("_hi"), buckets)).drop(
             "_lo", "_hi"
         )
