@@ -274,16 +274,38 @@ def wasserstein(window_counts: DataFrame, base_counts: DataFrame) -> DataFrame:
     )
 
 
-def quantile_summary(base_values: DataFrame, points: int = 1000, accuracy: int = 20000) -> DataFrame:
-    """column_name, value, cnt: a baseline summarised by ``points`` quantiles
-    at mid levels, each of weight one, from a mergeable sketch."""
+def quantile_atoms(base_values: DataFrame, points: int = 1000, accuracy: int = 20000) -> DataFrame:
+    """column_name, k (1..points), q: the baseline summarised by ``points``
+    equal-mass atoms at the mid-level quantiles (k - 0.5) / points, from a
+    mergeable sketch. Its size is points x columns, whatever the baseline's."""
     levels = [(i + 0.5) / points for i in range(points)]
     q = base_values.groupBy("column_name").agg(F.percentile_approx("value", levels, accuracy).alias("_q"))
-    return cut(
-        q.select("column_name", F.explode("_q").alias("value")).groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("cnt")
-        )
-    )
+    return cut(q.select("column_name", F.posexplode("_q").alias("_i", "q")).select(
+        "column_name", (F.col("_i") + 1).cast("int").alias("k"), "q"
+    ))
+
+
+def wasserstein_to_atoms(window_counts: DataFrame, atoms: DataFrame, points: int = 1000) -> DataFrame:
+    """W1 per day and column between the window's values and equal-mass baseline atoms.
+
+    In quantile form W1 = integral over u of |Qw(u) - Qb(u)|. Atom k holds
+    u in ((k-1)/K, k/K]; window value v holds u in (before/n, cum/n]. Each
+    value is paired only with the atoms its interval overlaps (at most its
+    share of K plus one), so the work is linear in the window's distinct
+    values plus K per day and column; the atoms table is broadcast.
+    """
+    groups = ["day", "column_name"]
+    wt = window_counts.groupBy(*groups).agg(F.sum("cnt").alias("count_used"))
+    cum = running_totals(window_counts, groups, "value", ["cnt"]).join(wt, groups)
+    K = F.lit(points).cast("long")
+    first = F.expr(f"(before_cnt * {points}) div count_used") + 1
+    last = F.expr(f"(cum_cnt * {points} + count_used - 1) div count_used")
+    spread = cum.withColumn("k", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    joined = spread.join(F.broadcast(atoms), ["column_name", "k"])
+    lo = F.greatest(F.col("before_cnt") / F.col("count_used"), (F.col("k") - 1) / K)
+    hi = F.least(F.col("cum_cnt") / F.col("count_used"), F.col("k") / K)
+    part = F.greatest(hi - lo, F.lit(0.0)) * F.abs(F.col("value") - F.col("q"))
+    return joined.groupBy(*groups).agg(F.sum(part).alias("metric_value"), F.first("count_used").alias("count_used"))
 
 
 def approx_decile_edges(base_values: DataFrame, accuracy: int = 10000) -> DataFrame:

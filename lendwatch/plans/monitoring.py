@@ -154,7 +154,7 @@ def daily_wasserstein_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     w, b = _window_and_base(spark, data_dir)
-    return DR.wasserstein(DR.value_counts(w, ["day"]), DR.quantile_summary(b))
+    return DR.wasserstein_to_atoms(DR.value_counts(w, ["day"]), DR.quantile_atoms(b))
 
 
 def daily_stat_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,15 +38,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lendw
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: spark.checkpoint.dir, or the context's checkpoint dir."""
+    """The cluster's shared folder for job outputs and stages.
+
+    spark.checkpoint.dir if set, else the context's checkpoint folder, else a
+    sub-folder of the session's warehouse (the other location a cluster
+    configures for all executors).
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        path = f"{warehouse.rstrip('/')}/_lendwatch_work"
     return path
 
 
