@@ -162,22 +162,27 @@ def weekly_incremental_scoring(
 def merge_outcomes_into(spark: SparkSession, monitor_path: str, outcomes: DataFrame) -> list:
     """Upsert the latest outcomes into a day-partitioned monitor table in place.
 
-    Only the day partitions holding a row whose actual changes are rewritten
-    (dynamic partition overwrite), from a materialised copy of their merged
-    rows. Returns the scoring days rewritten (None for rows without a time);
-    applying the same outcomes again rewrites nothing.
+    The days to rewrite come from a narrow projection (id, time, actual)
+    joined to the latest outcomes; only those day partitions are read in
+    full, merged, materialised and written back (dynamic partition
+    overwrite). Returns the scoring days rewritten (None for rows without a
+    time); applying the same outcomes again rewrites nothing.
     """
+    from lendwatch.operators.outcomes import latest_outcomes, with_latest_outcome
+
     current = read_by_day(spark, monitor_path)
-    flagged = cut(merge_outcomes(current.withColumn("_old", F.col("actual_default")), outcomes))
-    days = flagged.where(~F.col("actual_default").eqNullSafe(F.col("_old"))).select(F.to_date("scored_at").alias(DAY)).distinct()
-    touched = [r[DAY] for r in days.collect()]  # at most one row per scoring day
+    latest = cut(latest_outcomes(outcomes))
+    narrow = with_latest_outcome(current.select("applicant_id", "scored_at", "actual_default"), latest)
+    changed = narrow.where(F.col("outcome").isNotNull() & ~F.col("outcome").eqNullSafe(F.col("actual_default")))
+    touched = [r[DAY] for r in changed.select(F.to_date("scored_at").alias(DAY)).distinct().collect()]  # one row per day
     if not touched:
         return []
     days_only = [d for d in touched if d is not None]
     in_touched = F.to_date("scored_at").isin(days_only) if days_only else F.lit(False)
     if any(d is None for d in touched):
         in_touched = in_touched | F.col("scored_at").isNull()
-    write_by_day(flagged.where(in_touched).drop("_old"), monitor_path, mode="overwrite", only_present_days=True)
+    replacement = cut(merge_outcomes(current.where(in_touched), outcomes))
+    write_by_day(replacement, monitor_path, mode="overwrite", only_present_days=True)
     return touched
 
 
