@@ -223,54 +223,69 @@ def approval_drift(source: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def baseline_cdf(base_counts: DataFrame) -> DataFrame:
-    """column_name, value, F (share <= value), G (integral of Fb up to value)."""
-    totals = base_counts.groupBy("column_name").agg(F.sum("cnt").alias("_n"))
-    cum = running_totals(base_counts, ["column_name"], "value", ["cnt"], with_next=True)
-    cum = cum.join(totals, "column_name").withColumn("F", F.col("cum_cnt") / F.col("_n"))
-    step = F.coalesce(F.col("F") * (F.col("next_value") - F.col("value")), F.lit(0.0))
-    cum = cum.withColumn("_g", step).select("column_name", "value", "F", "_g")
-    g = running_totals(cut(cum), ["column_name"], "value", ["_g"])
-    return cut(g.select("column_name", "value", "F", F.col("before__g").alias("G")))
+    """column_name, value, F (share <= value), G (integral of Fb up to value), n.
+
+    One ordered pass gives the running count C and running sum S of
+    value x count; then G at any t from baseline point b_j up to the next one
+    is (C_j * t - S_j) / n, and at b_j itself (C_j * b_j - S_j) / n.
+    """
+    totals = base_counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    with_sum = base_counts.withColumn("vcnt", F.col("value") * F.col("cnt"))
+    cum = running_totals(with_sum, ["column_name"], "value", ["cnt", "vcnt"]).join(totals, "column_name")
+    return cut(
+        cum.select(
+            "column_name",
+            "value",
+            (F.col("cum_cnt") / F.col("n")).alias("F"),
+            ((F.col("cum_cnt") * F.col("value") - F.col("cum_vcnt")) / F.col("n")).alias("G"),
+            F.col("cum_cnt").alias("C"),
+            F.col("cum_vcnt").alias("S"),
+            "n",
+        )
+    )
 
 
 def wasserstein(window_counts: DataFrame, base_counts: DataFrame) -> DataFrame:
     """Exact W1 per day and column between window and baseline value counts.
 
     window_counts: day, column_name, value, cnt; base_counts: column_name,
-    value, cnt (value counts, or weights of a quantile summary).
+    value, cnt. With Phi_c(t) = integral up to t of |c - Fb|, the integral of
+    |Fw - Fb| is the sum over window values a of Phi_{before/n}(a) minus
+    Phi_{cum/n}(a), plus a per-column constant (max b - G(max b)). Each
+    term needs G(a) (as-of lookup by value) and, for its level c, the
+    crossing point q(c) = smallest baseline value with Fb >= c and G(q)
+    (as-of lookup by level), so no value is ever paired with another row.
     """
     groups = ["day", "column_name"]
     wt = window_counts.groupBy(*groups).agg(F.sum("cnt").alias("count_used"))
-    wcum = running_totals(window_counts, groups, "value", ["cnt"], with_next=True)
-    wcum = cut(wcum.join(wt, groups).withColumn("Fw", F.col("cum_cnt") / F.col("count_used")))
+    wcum = cut(running_totals(window_counts, groups, "value", ["cnt"]).join(wt, groups))
     cdf = baseline_cdf(base_counts)
-    # G at each window value: last baseline point at or below it.
-    g1 = asof_lookup(wcum, cdf, ["column_name"], "value", "value", ["F", "G"])
-    g_at = F.when(
-        F.col("asof_value").isNull(), F.lit(0.0)
-    ).otherwise(F.col("asof_G") + F.col("asof_F") * (F.col("value") - F.col("asof_value")))
-    g1 = cut(g1.withColumn("Ga", g_at).drop("asof_value", "asof_F", "asof_G"))
-    # Crossing point of level Fw: the smallest baseline value whose share reaches it.
-    neg_cdf = cdf.select("column_name", (-F.col("F")).alias("nF"), F.col("value").alias("qv"), F.col("G").alias("qG"))
-    g2 = asof_lookup(g1.withColumn("_nc", -F.col("Fw")), neg_cdf, ["column_name"], "_nc", "nF", ["qv", "qG"])
-    # G at the next window value, by a join on (day, column, value).
-    nxt = g1.select(*groups, F.col("value").alias("next_value"), F.col("Ga").alias("Gb"))
-    rows = g2.join(nxt, [*groups, "next_value"], "left")
+
+    g1 = asof_lookup(wcum, cdf.select("column_name", "value", "C", "S", "n"), ["column_name"], "value", "value", ["C", "S", "n"])
+    g_at = F.when(F.col("asof_value").isNull(), F.lit(0.0)).otherwise(
+        (F.col("asof_C") * F.col("value") - F.col("asof_S")) / F.col("asof_n")
+    )
+    rows = g1.withColumn("Ga", g_at).select(*groups, "value", "Ga", "before_cnt", "cum_cnt", "count_used")
+    levels = F.array(
+        F.struct((F.col("before_cnt") / F.col("count_used")).alias("c"), F.lit(1.0).alias("sign")),
+        F.struct((F.col("cum_cnt") / F.col("count_used")).alias("c"), F.lit(-1.0).alias("sign")),
+    )
+    points = rows.select(*groups, "value", "Ga", F.inline(levels)).withColumn("_nc", -F.col("c"))
+    crossing = cdf.select("column_name", (-F.col("F")).alias("nF"), F.col("value").alias("qv"), F.col("G").alias("qG"))
+    g2 = asof_lookup(points, crossing, ["column_name"], "_nc", "nF", ["qv", "qG"])
+
+    a, c, ga = F.col("value"), F.col("c"), F.col("Ga")
+    q, gq = F.col("asof_qv"), F.col("asof_qG")
+    m = F.least(a, q)
+    gm = F.when(a <= q, ga).otherwise(gq)
+    phi = F.when(c == 0, ga).otherwise(c * (F.lit(2.0) * m - a) + ga - F.lit(2.0) * gm)
+    per_group = g2.groupBy(*groups).agg(F.sum(F.col("sign") * phi).alias("_s"))
     last = cdf.groupBy("column_name").agg(F.max_by(F.struct("value", "G"), "value").alias("_last"))
-    rows = rows.join(last, "column_name", "left")
-
-    a, bnext, c = F.col("value"), F.col("next_value"), F.col("Fw")
-    q = F.col("asof_qv")
-    gq = F.col("asof_qG")
-    m = F.least(F.greatest(q, a), bnext)
-    gm = F.when(q <= a, F.col("Ga")).when(q >= bnext, F.col("Gb")).otherwise(gq)
-    inner = c * (m - a) - (gm - F.col("Ga")) + (F.col("Gb") - gm) - c * (bnext - m)
-    inner = F.when(bnext.isNull(), F.lit(0.0)).when(q.isNull(), (F.col("Gb") - F.col("Ga")) - c * (bnext - a)).otherwise(inner)
-    bm, gmx = F.col("_last.value"), F.col("_last.G")
-    tail = F.when(bnext.isNull() & (a < bm), (bm - a) - (gmx - F.col("Ga"))).otherwise(F.lit(0.0))
-    head = F.when(F.col("before_cnt") == 0, F.col("Ga")).otherwise(F.lit(0.0))
-    return rows.groupBy(*groups).agg(
-        F.sum(inner + tail + head).alias("metric_value"), F.first("count_used").alias("count_used")
+    out = per_group.join(F.broadcast(last), "column_name").join(wt, groups)
+    return out.select(
+        *groups,
+        (F.col("_s") + F.col("_last.value") - F.col("_last.G")).alias("metric_value"),
+        "count_used",
     )
 
 
