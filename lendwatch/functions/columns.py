@@ -93,3 +93,14 @@ def normal_draw(key: str | Column, name: str) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, null when den is zero or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def json_field(text: str | Column, key: str, type_name: str = "double") -> Column:
+    """A field of JSON text (such as a model's prediction object), null when
+    the text is not JSON or the key is missing, never a made-up zero."""
+    return F.try_variant_get(F.try_parse_json(col(text)), f"$.{key}", type_name)
+
+
+def struct_field(obj: str | Column, key: str) -> Column:
+    """A field of a prediction struct."""
+    return col(obj).getField(key)

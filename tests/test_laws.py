@@ -211,3 +211,23 @@ def test_synthetic_generator_shape(spark):
     assert c["fico_vantage"] > 0.9 and c["fico_util"] < 0 and c["fico_delinq"] < 0
     again = synthetic_applicants(spark.range(20000).repartition(3).withColumnRenamed("id", "key"), "key")
     assert again.exceptAll(apps).count() == 0
+
+
+def test_json_and_struct_fields(spark):
+    from lendwatch.functions.columns import json_field, struct_field
+
+    # Made-up prediction objects for the test.
+    rows = [('{"output_feature_0": 0.7, "output_feature_1": 0.3}',), ('{"output_feature_0": 1.0}',), ("not json",), (None,)]
+    df = spark.createDataFrame(rows, "t string")
+    got = [r[0] for r in df.select(json_field("t", "output_feature_1")).collect()]
+    assert got == [0.3, None, None, None]
+    s = spark.createDataFrame([((0.6, 0.4),)], "p struct<output_feature_0: double, output_feature_1: double>")
+    assert s.select(struct_field("p", "output_feature_1")).collect()[0][0] == 0.4
+
+
+def test_parameterised_sql_report(spark):
+    from lendwatch.plans.sql import sql_report
+
+    log = spark.createDataFrame([("a", 0.2), ("b", 0.5), ("c", 0.9)], "applicant_id string, prob_default double")
+    out = sql_report(spark, "SELECT applicant_id FROM log_view WHERE prob_default > :cut ORDER BY applicant_id", {"log_view": log}, cut=0.35)
+    assert [r[0] for r in out.collect()] == ["b", "c"]
