@@ -28,7 +28,7 @@ def score_arrivals(batch: DataFrame, card: Scorecard) -> DataFrame:
 
 
 def score_on_arrival(spark: SparkSession, landing_dir: str, card: Scorecard, log_dir: str, checkpoint: str,
-                     files_per_batch: int = 1, trigger_seconds: int | None = None):
+                     files_per_batch: int = 1000, trigger_seconds: int | None = None):
     """Stream landed arrival files (read with the declared schema, bound by
     name), score and decide each row once, append to the decision log.
 

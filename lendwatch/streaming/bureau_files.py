@@ -18,7 +18,7 @@ LINE_SCHEMA = T.StructType(
 
 
 def ingest_bureau_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, archive_dir: str | None = None,
+                        files_per_batch: int = 1000, archive_dir: str | None = None,
                         trigger_seconds: int | None = None):
     """Stream landed extract files (all lines of a file land together) through
     the same parse as the batch load; append loaded and rejected lines.

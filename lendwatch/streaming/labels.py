@@ -34,7 +34,7 @@ def _replace_days(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def refresh_on_labels(spark: SparkSession, landing_dir: str, monitor_path: str, state_dir: str, checkpoint: str,
-                      files_per_batch: int = 1, trigger_seconds: int | None = None):
+                      files_per_batch: int = 1000, trigger_seconds: int | None = None):
     perf_path = f"{state_dir}/performance"
     try:
         spark.read.parquet(perf_path).limit(1).count()

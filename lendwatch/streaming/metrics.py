@@ -26,7 +26,7 @@ def _replace_days(df: DataFrame, path: str) -> None:
 
 
 def refresh_daily_metrics(spark: SparkSession, landing_dir: str, schema: T.StructType, baseline: DataFrame,
-                          state_dir: str, checkpoint: str, files_per_batch: int = 1,
+                          state_dir: str, checkpoint: str, files_per_batch: int = 1000,
                           trigger_seconds: int | None = None):
     base_values = cut(DR.baseline_values(baseline))
     edges = DR.decile_edges(base_values)
