@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.functions.columns import norm_label
+from lendwatch.operators.joins import salted_lookup_join
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -34,11 +35,14 @@ def with_latest_outcome(scored: DataFrame, latest: DataFrame) -> DataFrame:
     """Left join of scored rows to their latest outcome on the normalised id.
 
     The scored side may be heavily skewed (a probe id scored all day); the
-    outcome side has one row per key, so adaptive execution can split the hot
-    partition of the scored side and replicate the single matching row.
+    outcome side has one row per key, so hot ids are split over salted
+    sub-keys and their single outcome row is copied to each.
     """
-    return scored.withColumn("id_key", norm_label("applicant_id")).join(
-        latest.withColumnRenamed("observed_at", "outcome_observed_at"), on="id_key", how="left"
+    return salted_lookup_join(
+        scored.withColumn("id_key", norm_label("applicant_id")),
+        latest.withColumnRenamed("observed_at", "outcome_observed_at"),
+        "id_key",
+        "left",
     )
 
 

@@ -231,3 +231,16 @@ def test_parameterised_sql_report(spark):
     log = spark.createDataFrame([("a", 0.2), ("b", 0.5), ("c", 0.9)], "applicant_id string, prob_default double")
     out = sql_report(spark, "SELECT applicant_id FROM log_view WHERE prob_default > :cut ORDER BY applicant_id", {"log_view": log}, cut=0.35)
     assert [r[0] for r in out.collect()] == ["b", "c"]
+
+
+def test_salted_join_keeps_every_row(spark):
+    from lendwatch.operators.joins import hot_keys, salted_lookup_join
+
+    # Made-up scores: one id holds a third of the rows.
+    rows = [("HOT", i) for i in range(300)] + [(f"k{i}", i) for i in range(600)] + [(None, 1)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    lookup = spark.createDataFrame([("HOT", "x"), ("k1", "y")], "k string, label string")
+    assert hot_keys(big, "k") == ["HOT"]
+    got = salted_lookup_join(big, lookup, "k", salts=8)
+    want = big.join(lookup, "k", "left")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
