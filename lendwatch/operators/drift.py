@@ -137,7 +137,7 @@ def binned_shares(window: DataFrame, base: DataFrame, segments: Sequence[str] =
 def binned_shares_with_edges(window: DataFrame, base: DataFrame, edges: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     """As ``binned_shares`` with precomputed baseline edges."""
     groups = [*segments, "column_name"]
-    profile = cut(bin_profile(base, edges, segments).select(*groups, "bin", F.col("share").alias("b")))
+    profile = bin_profile(base, edges, segments).select(*groups, "bin", F.col("share").alias("b"))
     wc = bin_counts(window, edges, ["day", *segments], segments)
     wtot = wc.groupBy("day", *groups).agg(F.sum("cnt").alias("count_used"))
     grid = _join_on_groups(wtot, profile, groups)
