@@ -257,6 +257,7 @@ def wasserstein(window_counts: DataFrame, base_counts: DataFrame) -> DataFrame:
     (as-of lookup by level), so no value is ever paired with another row.
     """
     groups = ["day", "column_name"]
+    window_counts = cut(window_counts)  # read four times below; computed once
     wt = window_counts.groupBy(*groups).agg(F.sum("cnt").alias("count_used"))
     wcum = cut(running_totals(window_counts, groups, "value", ["cnt"]).join(wt, groups))
     cdf = baseline_cdf(base_counts)
