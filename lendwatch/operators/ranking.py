@@ -82,7 +82,7 @@ def ranking_metrics(df: DataFrame, groups: Sequence[str] = (), score: str = "pro
     used = used_scores(df, score, actual)
     m = auc_ks(roc_points(used, groups, score, actual), groups)
     n = used.groupBy(*groups).agg(F.count(F.lit(1)).alias("count_used"))
-    out = _join_on_groups(m, n, groups) if groups else m.withColumn("count_used", F.lit(used.count()))
+    out = _join_on_groups(m, n, groups) if groups else m.withColumn("count_used", F.lit(used.count()).cast("long"))
     return out.select(
         *groups,
         "auc",
