@@ -92,12 +92,18 @@ def _bin_of(value: Column) -> Column:
     return total
 
 
+# Edge rows (one per segment and column, nine numbers each) up to which the
+# edge table is broadcast; beyond it the join shuffles both sides.
+BROADCAST_EDGE_ROWS = 500_000
+
+
 def bin_counts(values: DataFrame, edges: DataFrame, keys: Sequence[str], segments: Sequence[str]) -> DataFrame:
     """Counts per bin. The edge table has one row per (segment, column) with at
-    most nine numbers, so it is broadcast and the value rows never shuffle
-    before their partial counts."""
+    most nine numbers; when its row count is within the bound it is broadcast
+    and the value rows never shuffle before their partial counts."""
     e = _edge_columns(edges, segments)
-    e = F.broadcast(e) if not segments else e
+    if not segments or edges.count() <= BROADCAST_EDGE_ROWS:
+        e = F.broadcast(e)
     joined = _join_on_groups(values, e, [*segments, "column_name"])
     return joined.groupBy(*keys, "column_name", _bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
 
