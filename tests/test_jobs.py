@@ -174,3 +174,27 @@ def test_tree_shap_equals_brute_force_shapley(spark, small_model):
             assert _m.isclose(got[(row["applicant_id"], TR.FEATURES[i])], phi, abs_tol=1e-9)
         for j in set(range(17)) - set(used):
             assert got[(row["applicant_id"], TR.FEATURES[j])] == 0.0
+
+
+def test_daily_run_rerun_replaces_its_day(spark, sf001):
+    from lendwatch.plans import jobs as J
+
+    out = fresh()
+    first = J.daily_monitoring_run(spark, sf001, out_dir=out).count()
+    again = J.daily_monitoring_run(spark, sf001, out_dir=out).count()
+    assert first == again > 0
+    stored = sum(spark.read.parquet(f"{out}/{family}").count() for family in ("performance", "drift", "stat"))
+    assert stored == first
+
+
+def test_approx_edges_do_not_decrease(spark, sf001):
+    from lendwatch.plans import monitoring as PM
+
+    rows = PM.approx_drift_bin_edges(spark, sf001).collect()
+    by_col = {}
+    for r in rows:
+        by_col.setdefault(r["column_name"], []).append((r["k"], r["edge"]))
+    for col, pairs in by_col.items():
+        edges = [e for _, e in sorted(pairs)]
+        assert edges == sorted(edges), col
+        assert len(edges) == 9
