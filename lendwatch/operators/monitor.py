@@ -137,6 +137,18 @@ def baseline_sample(source: DataFrame, fraction: float = 0.3, salt: str = "basel
     return source.where(F.col("scored_at").isNotNull() & (u < F.lit(fraction))).drop("scored_at")
 
 
+MAX_SEGMENTS = 5
+
+
+def check_segments(df: DataFrame, segments: Sequence[str]) -> None:
+    """Segments are string columns, at most five of them (bucket numbers first)."""
+    if len(segments) > MAX_SEGMENTS:
+        raise ValueError(f"at most {MAX_SEGMENTS} segment columns, got {len(segments)}")
+    for s in segments:
+        if not isinstance(df.schema[s].dataType, T.StringType):
+            raise ValueError(f"segment column {s!r} must be a string column; band numeric columns first")
+
+
 def performance(
     df: DataFrame, time_key: Column, groups: Sequence[str] = (), key_name: str = "day"
 ) -> DataFrame:
@@ -146,6 +158,7 @@ def performance(
     per distinct score; the four class metrics from one confusion aggregate.
     Both are tiny per group and are joined back on the group keys.
     """
+    check_segments(df, groups)
     used = good_rows(df).where(F.col("actual_default").isNotNull()).withColumn(key_name, time_key)
     keys = [key_name, *groups]
     ranks = auc_ks(roc_points(used, keys), keys).select(*keys, "auc")

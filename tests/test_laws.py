@@ -244,3 +244,14 @@ def test_salted_join_keeps_every_row(spark):
     got = salted_lookup_join(big, lookup, "k", salts=8)
     want = big.join(lookup, "k", "left")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_segments_must_be_few_strings(spark, ties):
+    from lendwatch.operators.monitor import check_segments
+
+    df = ties.withColumn("seg", F.lit("CARD"))
+    check_segments(df, ["seg"])
+    with pytest.raises(ValueError):
+        check_segments(df, ["prob_default"])
+    with pytest.raises(ValueError):
+        check_segments(df, ["seg"] * 6)
