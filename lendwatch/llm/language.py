@@ -115,7 +115,7 @@ class LanguageModel:
         for a, b in slices(texts):
             ids: dict[bytes, int] = {}
             rows = [self._runs(t, ids) for t in texts[a:b]]
-            if not ids:
+            if not ids or not self.languages:
                 continue
             words = list(ids)
             logs = np.concatenate([Words(words[i : i + 20_000], self.pieces).scores(self.chance) for i in range(0, len(words), 20_000)])

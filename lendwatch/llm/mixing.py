@@ -3,9 +3,10 @@
 Documents are shuffled inside their source (by a hash of their id), and each
 gets a virtual finish time: the source's words served up to the middle of the
 document, divided by the source's target. Serving in the order of finish times
-gives every source its share at any moment. The schedule is cut where the words
-served reach the total budget. A source whose target is above its size comes
-round again, up to a fixed number of passes.
+gives every source its share at any moment. The targets add up to the budget, so
+the budget is spent at finish time 1, where the schedule ends; each source is then
+within half a document of its target. A source whose target is above its size
+comes round again, up to a fixed number of passes.
 
 Running totals are taken inside (source, hash range) cells and shifted by the
 totals of earlier cells, so no source, however large, meets in one task.
@@ -20,10 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.common import WORD_PATTERN, fresh_name, table
-from lendwatch.session import cut
 
 MAX_SOURCES = 100_000
-TIME_RANGES = 4096
 
 
 def source_targets(sizes: list[tuple[str | None, int]], weight_of: Callable[[int], float], passes: int) -> list[tuple]:
@@ -46,34 +45,6 @@ def words_in(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def _finish_limit(copies: DataFrame, budget: int) -> float:
-    """The finish time up to which copies (v, size) fill the budget.
-
-    Each step counts the words in equal ranges of finish times and goes on
-    inside the range where the budget runs out, until one finish time is left.
-    """
-    low, served = -1.0, 0
-    high = copies.agg(F.max("v")).first()[0] or 0.0
-    while True:
-        width = max((high - low) / TIME_RANGES, 1e-300)
-        cell = F.floor((F.col("v") - low) / width).alias("cell")
-        cells = (
-            copies.where((F.col("v") > low) & (F.col("v") <= high))
-            .groupBy(cell)
-            .agg(F.sum("size").alias("size"), F.min("v").alias("first"), F.max("v").alias("last"))
-            .collect()
-        )
-        for at in sorted(cells, key=lambda c: c["cell"]):
-            if served + at["size"] > budget:
-                break
-            served, low = served + at["size"], at["last"]
-        else:
-            return high
-        if at["first"] == at["last"] or len(cells) == 1 and width < 1e-15:
-            return at["last"] if 2 * (budget - served) > at["size"] else low
-        low, high = max(low, math.nextafter(at["first"], -1.0)), at["last"]
-
-
 def mix_sources(
     docs: DataFrame,
     weight_of: Callable[[int], float] = lambda rank: 1 + rank % 3,
@@ -94,36 +65,37 @@ def mix_sources(
     trailing underscore. More than 100,000 sources raise an error.
     """
     keep = docs.columns if keep is None else keep
-    size, source_size, target, copies, finish = (fresh_name(docs.select(keep), n) for n in names)
-    rows = docs.select(*[F.col(c) for c in keep], F.col(source_col).alias("_source"), words_in(text_col).alias(size),
-                       (F.xxhash64(F.col(id_col)) / 2.0**64 + 0.5).alias("_u"))
-    sizes = rows.groupBy("_source").agg(F.sum(size).alias("s"), F.count(F.lit(1)).alias("n")).limit(MAX_SOURCES + 1).collect()
+    names = [fresh_name(docs.select(keep), n) for n in names]
+    rows = docs.select(
+        F.struct(*keep).alias("doc"),
+        F.col(source_col).alias("source"),
+        words_in(text_col).alias("size"),
+        (F.xxhash64(F.col(id_col)) / 2.0**64 + 0.5).alias("place"),
+    )
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).limit(MAX_SOURCES + 1).collect()
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
-    targets = source_targets([(r["_source"], r["s"]) for r in sizes], weight_of, passes)
-    budget, cells = sum(t[1] for t in targets), 4 * math.isqrt(sum(r["n"] for r in sizes)) + 1
-    targets_df = docs.sparkSession.createDataFrame(targets, f"_s string, `{source_size}` long, `{target}` double")
-
-    cell = ["_source", "_cell"]
-    rows = rows.withColumn("_cell", F.floor(F.col("_u") * cells))
-    earlier = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    bases = rows.groupBy(*cell).agg(F.sum(size).alias("_n"))
-    bases = bases.select(F.col("_source").alias("_bs"), F.col("_cell").alias("_bc"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    upto = Window.partitionBy(*cell).orderBy("_u", size).rowsBetween(Window.unboundedPreceding, 0)
-    served = cut(
-        rows.withColumn("_upto", F.sum(size).over(upto))
-        .join(bases, F.col("_source").eqNullSafe(F.col("_bs")) & (F.col("_cell") == F.col("_bc")))
-        .join(F.broadcast(targets_df), F.col("_source").eqNullSafe(F.col("_s")))
-        .withColumn("_middle", F.col("_base") + F.col("_upto") - F.col(size) / 2)
-        .withColumn(finish, F.when(F.col(size) > 0, F.col("_middle") / F.col(target)).otherwise(0.0))
+    targets = docs.sparkSession.createDataFrame(
+        source_targets([(r["source"], r["size"]) for r in sizes], weight_of, passes), "of string, source_size long, target double"
+    )
+    cells = 4 * math.isqrt(sum(r["rows"] for r in sizes)) + 1
+    rows = rows.withColumn("cell", F.floor(F.col("place") * cells))
+    earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    bases = rows.groupBy("source", "cell").agg(F.sum("size").alias("n"))
+    bases = bases.select(F.col("source").alias("s"), F.col("cell").alias("c"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    upto = Window.partitionBy("source", "cell").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("base") + F.col("upto") - F.col("size") / 2
+    served = (
+        rows.withColumn("upto", F.sum("size").over(upto))
+        .join(bases, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c")))
+        .join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("finish", F.when(F.col("size") > 0, middle / F.col("target")).otherwise(0.0))
     )
-    again = F.try_divide(F.col(source_size), F.col(target))
-    each = served.where(F.col(size) > 0).select(
-        F.explode(F.array(*[F.col(finish) + p * again for p in range(passes)])).alias("v"), F.col(size).alias("size"))
-    limit = _finish_limit(each, budget)
-    taken = sum((F.col(finish) + p * again <= limit).cast("int") for p in range(passes))
-    served = served.withColumn(copies, F.when(F.col(size) > 0, taken).otherwise(1))
-    return served.select(*keep, size, source_size, target, copies, finish)
+    again = F.try_divide("source_size", "target")
+    taken = sum((F.col("finish") + p * again <= 1).cast("int") for p in range(passes))
+    served = served.withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(1))
+    added = ("size", "source_size", "target", "copies", "finish")
+    return served.select("doc.*", *[F.col(c).alias(n) for c, n in zip(added, names, strict=True)])
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

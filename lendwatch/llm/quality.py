@@ -103,9 +103,11 @@ def fit_trees(
     A split that would break its feature's direction is not taken, and the
     halves of a constrained split may not cross its middle value further down.
     """
+    if not len(rows):
+        return Trees(*[np.zeros(0, dtype=np.int64)] * 6, depth=depth, base=0.0)
     edges = [np.unique(np.quantile(x, np.linspace(0, 1, 65)[1:-1])) for x in rows.T]
     bins = np.stack([np.searchsorted(e, x) for e, x in zip(edges, rows.T, strict=True)], axis=1)
-    rate_good = np.clip(good.mean(), 1e-3, 1 - 1e-3) if len(good) else 0.5
+    rate_good = np.clip(good.mean(), 1e-3, 1 - 1e-3)
     base = float(np.log(rate_good / (1 - rate_good)))
     nodes: list[list[float]] = []
     roots, margin = [], np.full(len(rows), base)
@@ -140,7 +142,7 @@ def fit_trees(
             margin[own] += rate * value
         return at
 
-    for _ in range(trees if len(rows) else 0):
+    for _ in range(trees):
         chance = 1.0 / (1.0 + np.exp(-margin))
         roots.append(grow(np.arange(len(rows)), chance - good, chance * (1 - chance), 0, -np.inf, np.inf))
     table_ = np.array(nodes, dtype=float).reshape(-1, 5)

@@ -123,10 +123,10 @@ def near_duplicates(
     keep = docs.columns if keep is None else keep
     fp, component, first = (fresh_name(docs, n) for n in ("fingerprint", "component_id", "representative"))
     staged = cut(
-        docs.select(*keep, F.col(id_col).alias("_id"), fingerprints(shingle)(F.col(text_col)).alias("fp"))
-        .withColumn("_row", F.monotonically_increasing_id())
+        docs.select(F.struct(*keep).alias("doc"), F.col(id_col).alias("id"), fingerprints(shingle)(F.col(text_col)).alias("fp"))
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    best = F.struct(F.col("_id").isNull(), "_id", "_row")
+    best = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
     prints = cut(staged.groupBy("fp").agg(F.min(best).alias("best")))
     roots = connected_components(fingerprint_links(prints.select("fp"), distance))
     rooted = prints.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "best", F.coalesce("root", "fp").alias("root"))
@@ -134,10 +134,10 @@ def near_duplicates(
     heads = cut(rooted.join(heads, "root").select("fp", "head"))
     return (
         staged.join(heads, "fp").select(
-            *keep,
+            "doc.*",
             F.lpad(F.lower(F.hex("fp")), 16, "0").alias(fp),
-            F.col("head._id").alias(component),
-            (F.col("_row") == F.col("head._row")).alias(first),
+            F.col("head.id").alias(component),
+            (F.col("row") == F.col("head.row")).alias(first),
         ),
         fp,
         component,

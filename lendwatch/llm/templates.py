@@ -162,7 +162,7 @@ def main_paths(paths: pd.DataFrame) -> list[str]:
         same[own] &= row.chars == 0 or row.pages >= 5 and row.low == row.high
 
     def in_article(path: tuple[str, ...]) -> bool:
-        return any(named(p, MAIN_TAGS, MAIN_NAMES) for p in path if not p.startswith("body"))
+        return any(named(p, MAIN_TAGS, MAIN_NAMES) and not named(p, SIDE_TAGS, SIDE_NAMES) for p in path if not p.startswith("body"))
 
     article = any(in_article(p) and rows[p].chars for p in rows)
     kept = []
@@ -192,9 +192,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
 
     def template(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"_host": [rows["host"].iloc[0]], "_paths": [main_paths(rows)]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [main_paths(rows)]})
 
-    templates = cut(paths.groupBy("host").applyInPandas(template, "_host string, _paths array<string>"))
+    templates = cut(paths.groupBy("host").applyInPandas(template, "host string, paths array<string>"))
 
     @F.pandas_udf("string")
     def main_text(page_html: pd.Series, kept: pd.Series) -> pd.Series:
@@ -207,8 +207,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         return pd.Series(out, dtype=object)
 
     name = fresh_name(pages, "main_text")
-    joined = pages.join(templates, host_of(F.col(url_col)) == F.col("_host"), "left")
-    return joined.withColumn(name, main_text(F.col(html_col), F.col("_paths"))).select(*pages.columns, name), name
+    rows = pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col(url_col)).alias("host"))
+    joined = rows.join(templates, "host", "left").select("page", main_text(F.col("page")[html_col], F.col("paths")).alias("text"))
+    return joined.select("page.*", F.col("text").alias(name)), name
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
