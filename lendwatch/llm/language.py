@@ -28,6 +28,7 @@ from lendwatch.llm.common import WORD_PATTERN, fresh_name, id_remainder, slices,
 
 LONGEST_PIECE = 6
 LONGEST_RUN = 64
+WORDS_AT_ONCE = 8_000
 #: Keeps the forward sums of long words inside the range of doubles; taken out again from the logarithm.
 SCALE = 16.0
 UNKNOWN = "und"
@@ -118,7 +119,7 @@ class LanguageModel:
             if not ids or not self.languages:
                 continue
             words = list(ids)
-            logs = np.concatenate([Words(words[i : i + 20_000], self.pieces).scores(self.chance) for i in range(0, len(words), 20_000)])
+            logs = np.concatenate([Words(words[i : i + WORDS_AT_ONCE], self.pieces).scores(self.chance) for i in range(0, len(words), WORDS_AT_ONCE)])
             for i, (text, row) in enumerate(zip(texts[a:b], rows, strict=True), start=a):
                 if row and LETTER.search(text):
                     total = logs[row].sum(axis=0)
