@@ -74,38 +74,24 @@ def decile_edges(base_values: DataFrame, segments: Sequence[str] = (), parts: in
     return cut(_join_on_groups(totals, edges, groups).select(*groups, "edges", "n_used"))
 
 
-MAX_EDGES = 9
-
-
-def _edge_columns(edges: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """The edges table with one column per edge slot (at most nine, null-padded)."""
-    return edges.select(
-        *segments, "column_name", *[F.try_element_at("edges", F.lit(k + 1)).alias(f"_e{k}") for k in range(MAX_EDGES)]
-    )
-
-
-def _bin_of(value: Column) -> Column:
+def _bin_of(value: Column, slots: int) -> Column:
     """Number of edges strictly below the value: plain arithmetic, no lambdas."""
-    total = F.lit(0)
-    for k in range(MAX_EDGES):
-        total = total + F.coalesce((F.col(f"_e{k}") < value).cast("int"), F.lit(0))
-    return total
-
-
-# Edge rows (one per segment and column, nine numbers each) up to which the
-# edge table is broadcast; beyond it the join shuffles both sides.
-BROADCAST_EDGE_ROWS = 500_000
+    return sum((F.coalesce((F.col(f"_e{k}") < value).cast("int"), F.lit(0)) for k in range(slots)), F.lit(0))
 
 
 def bin_counts(values: DataFrame, edges: DataFrame, keys: Sequence[str], segments: Sequence[str]) -> DataFrame:
-    """Counts per bin. The edge table has one row per (segment, column) with at
-    most nine numbers; when its row count is within the bound it is broadcast
-    and the value rows never shuffle before their partial counts."""
-    e = _edge_columns(edges, segments)
-    if not segments or edges.count() <= BROADCAST_EDGE_ROWS:
-        e = F.broadcast(e)
-    joined = _join_on_groups(values, e, [*segments, "column_name"])
-    return joined.groupBy(*keys, "column_name", _bin_of(F.col("value")).alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
+    """Counts per bin.
+
+    The edges become one column per slot, as many as the longest list needs.
+    Without segments there is one row per monitored column, so the table is
+    broadcast and value rows never shuffle before their partial counts; with
+    segments, adaptive execution chooses the join by the table's measured size.
+    """
+    slots = edges.agg(F.max(F.size("edges"))).first()[0] or 0
+    by_slot = [F.try_element_at("edges", F.lit(k + 1)).alias(f"_e{k}") for k in range(slots)]
+    wide = edges.select(*segments, "column_name", *by_slot)
+    joined = _join_on_groups(values, wide if segments else F.broadcast(wide), [*segments, "column_name"])
+    return joined.groupBy(*keys, "column_name", _bin_of(F.col("value"), slots).alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def bin_profile(base_values: DataFrame, edges: DataFrame, segments: Sequence[str] = ()) -> DataFrame:

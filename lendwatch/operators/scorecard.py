@@ -70,6 +70,8 @@ def load_scorecard(weights: DataFrame, version: str) -> Scorecard | None:
     )
     if not rows:
         return None
+    if len(rows) > 4 * MAX_SCORECARD_ROWS:
+        raise ValueError(f"scorecard {version!r} has more than {4 * MAX_SCORECARD_ROWS} rows")
     by_feature: dict[str, tuple[float, float]] = {}
     for r in rows:
         by_feature[r["feature"]] = (float(r["weight"]), float(r["centre"]))

@@ -24,8 +24,8 @@ from lendwatch.operators import applications as A
 from lendwatch.operators import drift as DR
 from lendwatch.operators import monitor as M
 from lendwatch.operators import scorecard as SC
-from lendwatch.operators.outcomes import merge_outcomes
-from lendwatch.session import cut, new_run_dir
+from lendwatch.operators.outcomes import latest_outcomes, merge_outcomes, with_latest_outcome
+from lendwatch.session import cut, is_complete, new_run_dir
 from lendwatch.sources.tables import read_table
 
 DAY = "score_day"
@@ -73,8 +73,13 @@ def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", only_present
     writer.parquet(path)
 
 
-def read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.MONITOR_COLUMNS)
+def read_by_day(spark: SparkSession, path: str, days: list[date | None] | None = None) -> DataFrame:
+    """The stored table, or only the partitions of ``days`` (None: rows without a time)."""
+    rows = spark.read.parquet(path)
+    if days is not None:
+        wanted = F.col(DAY).isin([d for d in days if d is not None])
+        rows = rows.where(wanted | F.col(DAY).isNull() if None in days else wanted)
+    return rows.select(*S.MONITOR_COLUMNS)
 
 
 def build_monitor_source(
@@ -135,55 +140,65 @@ def weekly_incremental_scoring(
     version: str = "v1",
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Score applications whose id is not in the log and append their decisions.
+    """Score applications whose id is not in the log, append their decisions, and return what was appended.
 
-    Returns the appended rows, read back. A rerun right after (or a restart
-    after a stop) finds those ids logged and appends nothing.
+    The batch is stored beside the log before it is appended. A run that finds a
+    stored batch first appends whatever of it is missing from the log (all or
+    some copies, if the last run stopped midway), so each new row gets there
+    exactly once and a rerun appends and returns nothing.
     """
     ensure_decision_log(spark, log_path)
     card = SC.load_scorecard(weights, version)
     if card is None:
         raise ValueError(f"no scorecard rows for version {version!r}")
     as_of = as_of or _now()
-    log = spark.read.schema(S.DECISION_LOG_SCHEMA).parquet(log_path)
-    new = A.without_decision(apps, log)
-    rows = new.select(
-        "applicant_id",
-        card.probability().alias("prob_default"),
-    ).select("applicant_id", "prob_default", decision("prob_default").alias("decision"), F.lit(as_of).cast("timestamp_ntz").alias("scored_at"))
-    batch = cut(rows)
-    batch.write.mode("append").parquet(log_path)
-    return spark.read.schema(S.DECISION_LOG_SCHEMA).parquet(log_path).where(F.col("scored_at") == F.lit(as_of).cast("timestamp_ntz"))
+    pending = f"{log_path.rstrip('/')}_pending"
+
+    def log() -> DataFrame:
+        return spark.read.schema(S.DECISION_LOG_SCHEMA).parquet(log_path)
+
+    left_over = spark.createDataFrame([], S.DECISION_LOG_SCHEMA)
+    if is_complete(spark, pending):
+        batch = spark.read.schema(S.DECISION_LOG_SCHEMA).parquet(pending)
+        last = batch.agg(F.max("scored_at")).first()[0]
+        left_over = cut(batch.exceptAll(log().where(F.col("scored_at") == F.lit(last).cast("timestamp_ntz"))))
+        left_over.write.mode("append").parquet(log_path)
+    scored = A.without_decision(apps, log()).select("applicant_id", card.probability().alias("prob_default"))
+    rows = cut(scored.select("applicant_id", "prob_default", decision("prob_default").alias("decision"), F.lit(as_of).cast("timestamp_ntz").alias("scored_at")))
+    rows.write.mode("overwrite").parquet(pending)
+    rows.write.mode("append").parquet(log_path)
+    return left_over.unionByName(rows)
 
 
 # ------------------------------------------------------------ outcome merge
 
 
-def merge_outcomes_into(spark: SparkSession, monitor_path: str, outcomes: DataFrame) -> list:
-    """Upsert the latest outcomes into a day-partitioned monitor table in place.
+def days_to_merge(spark: SparkSession, monitor_path: str, outcomes: DataFrame) -> list[date | None]:
+    """Scoring days with a row whose actual the outcomes change (None: rows without a time).
 
-    The days to rewrite come from a narrow projection (id, time, actual)
-    joined to the latest outcomes; only those day partitions are read in
-    full, merged, materialised and written back (dynamic partition
-    overwrite). Returns the scoring days rewritten (None for rows without a
-    time); applying the same outcomes again rewrites nothing.
+    Reads only id, time and actual of the stored table.
     """
-    from lendwatch.operators.outcomes import latest_outcomes, with_latest_outcome
-
-    current = read_by_day(spark, monitor_path)
-    latest = cut(latest_outcomes(outcomes))
-    narrow = with_latest_outcome(current.select("applicant_id", "scored_at", "actual_default"), latest)
+    current = read_by_day(spark, monitor_path).select("applicant_id", "scored_at", "actual_default")
+    narrow = with_latest_outcome(current, cut(latest_outcomes(outcomes)))
     changed = narrow.where(F.col("outcome").isNotNull() & ~F.col("outcome").eqNullSafe(F.col("actual_default")))
-    touched = [r[DAY] for r in changed.select(F.to_date("scored_at").alias(DAY)).distinct().collect()]  # one row per day
-    if not touched:
-        return []
-    days_only = [d for d in touched if d is not None]
-    in_touched = F.to_date("scored_at").isin(days_only) if days_only else F.lit(False)
-    if any(d is None for d in touched):
-        in_touched = in_touched | F.col("scored_at").isNull()
-    replacement = cut(merge_outcomes(current.where(in_touched), outcomes))
-    write_by_day(replacement, monitor_path, mode="overwrite", only_present_days=True)
-    return touched
+    return [r[DAY] for r in changed.select(F.to_date("scored_at").alias(DAY)).distinct().collect()]  # one row per day
+
+
+def merge_outcomes_into(
+    spark: SparkSession, monitor_path: str, outcomes: DataFrame, days: list[date | None] | None = None
+) -> list[date | None]:
+    """Upsert the latest outcomes into a day-partitioned monitor table in place.
+
+    Only the partitions of ``days`` (those with changes, if not given) are read
+    in full, merged, materialised and written back (dynamic partition
+    overwrite). Returns the days rewritten; applying the same outcomes again
+    rewrites nothing.
+    """
+    days = days_to_merge(spark, monitor_path, outcomes) if days is None else days
+    if days:
+        replacement = cut(merge_outcomes(read_by_day(spark, monitor_path, days), outcomes))
+        write_by_day(replacement, monitor_path, mode="overwrite", only_present_days=True)
+    return days
 
 
 def merge_late_outcomes(spark: SparkSession, monitor_path: str, outcomes: DataFrame) -> DataFrame:
@@ -226,13 +241,8 @@ def daily_monitoring_run(
     stats = DR.stat_report(todays).select("day", F.lit("stat").alias("family"), "column_name", "metric", "metric_value", "count_used")
     stacked = cut(perf.unionByName(psi).unionByName(stats))
     for family in ("performance", "drift", "stat"):
-        (
-            stacked.where(F.col("family") == family)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(f"{out_dir}/{family}")
-        )
+        # The day's own folder is replaced even when the day has become empty.
+        stacked.where(F.col("family") == family).drop("day").write.mode("overwrite").parquet(f"{out_dir}/{family}/day={day}")
 
     from lendwatch.plans.monitoring import DEFAULT_CALIBRATION, daily_performance_report, daily_psi_drift
 

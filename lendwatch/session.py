@@ -66,6 +66,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished. Storage faults are raised, not taken for a missing table."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result as a Parquet table in the shared folder.
 

@@ -1,13 +1,14 @@
 """Synthetic applicant generator.
 
-Each applicant gets three latent standard-normal factors (credit quality,
-payment behaviour, credit seeking), four noise normals and two uniforms, all
-drawn deterministically from its key, so the table is the same at any
-partitioning. Features are linear in the draws, rounded and clamped; the
-default label is a logistic draw on the features plus a large noise term
-(causes of default the bureau data cannot see).
-
-The whole generator is one shuffle-free projection over any key column, so it
+It imitates how a credit file comes about. An applicant has a discipline and a
+need for credit. Time with credit and need decide how many accounts were opened;
+need and discipline decide how far limits are used and how often payments are
+missed; serious arrears follow from earlier ones. Scores are then read off the
+file, as a bureau would, and the chance of default follows from the file and from
+strain that the file does not show.
+
+Every draw depends on the applicant's key alone, so the table is the same at any
+partitioning. The generator is a chain of projections without a shuffle and
 scales with the key table it is given.
 """
 
@@ -16,94 +17,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.functions.columns import col, normal_draw, uniform_draw
-
-DRAWS_NORMAL = ["credit", "behavior", "seeking", "n1", "n2", "n3", "n4"]
-DRAWS_UNIFORM = ["u1", "u2"]
-
-# Feature recipes of the generator: intercept, coefficient per draw, rounding
-# places, lower and upper clamp (None = unbounded), output type.
-FEATURE_RECIPES = {
-    "fico_score": (680, {"credit": 80, "n1": 15}, 0, 300, 850, "int"),
-    "vantage_score": (670, {"credit": 75, "n1": 3, "n2": 7}, 0, 300, 850, "int"),
-    "vendor_bankruptcy_score": (500, {"credit": 200, "n2": 50}, 0, 1, 999, "int"),
-    "num_open_trades": (8, {"credit": 3, "n1": 2}, 0, 1, 30, "int"),
-    "num_trades_ever": (15, {"credit": 5, "behavior": 4, "n2": 3}, 0, 2, 60, "int"),
-    "revolving_utilization_pct": (45, {"credit": -20, "n1": 10, "behavior": -5}, 0, 0, 100, "double"),
-    "total_revolving_balance": (12000, {"credit": -5000, "u1": 8000, "n2": 3000}, 0, 0, None, "double"),
-    "total_installment_balance": (25000, {"n1": 10000, "credit": -5000, "u2": 15000}, 0, 0, None, "double"),
-    "num_delinq_30_12m": (-1.5, {"credit": -1.2, "behavior": -0.8, "n3": 1.5}, 0, 0, 8, "int"),
-    "num_delinq_60_12m": (-2.0, {"credit": -1.0, "behavior": -0.6, "n3": 1.2}, 0, 0, 5, "int"),
-    "num_delinq_90_ever": (-1.8, {"credit": -0.8, "behavior": -0.5, "n2": 1.8}, 0, 0, 10, "int"),
-    "months_since_oldest_trade": (180, {"credit": 60, "n1": 40}, 0, 6, 480, "int"),
-    "months_since_newest_trade": (12, {"seeking": -5, "n2": 4}, 0, 0, 60, "int"),
-    "num_inquiries_6m": (1.5, {"seeking": 1.5, "n3": 0.8}, 0, 0, 12, "int"),
-    "payment_velocity_trend": (0.1, {"behavior": 0.3, "credit": 0.2, "n2": 0.15}, 2, -1, 1, "double"),
-    "balance_trend_12m": (-0.05, {"credit": -0.25, "n1": 0.3, "seeking": 0.2}, 2, -1, 1, "double"),
-}
-
-# Public-record flag: 1 when this linear form exceeds 1.5.
-BANKRUPTCY_RECIPE = (-2.5, {"credit": -1.5, "behavior": -0.5, "n3": 1.0}, 1.5)
-
-# Label: logistic of intercept + weight * feature (fico centred at 680) plus
-# 1.2 times the noise draw n4, compared with the uniform draw u1.
-LABEL_INTERCEPT = -0.3
-LABEL_WEIGHTS = {
-    "fico_score": (-0.004, 680.0),
-    "revolving_utilization_pct": (0.008, 0.0),
-    "num_delinq_30_12m": (0.15, 0.0),
-    "num_delinq_60_12m": (0.25, 0.0),
-    "num_delinq_90_ever": (0.10, 0.0),
-    "months_since_oldest_trade": (-0.002, 0.0),
-    "num_inquiries_6m": (0.05, 0.0),
-    "bankruptcy_flag": (0.5, 0.0),
-    "payment_velocity_trend": (-0.3, 0.0),
-    "balance_trend_12m": (0.2, 0.0),
-    "vendor_bankruptcy_score": (-0.0005, 0.0),
-}
-LABEL_NOISE = 1.2
-
-
-def _linear(intercept: float, coefs: dict[str, float]) -> Column:
-    expr = F.lit(float(intercept))
-    for draw, c in coefs.items():
-        expr = expr + F.lit(float(c)) * F.col("_" + draw)
-    return expr
+from lendwatch import schema as S
+from lendwatch.functions.columns import clamp, col, normal_draw, uniform_draw
+
+
+def _waiting_time(mean: Column | float, draw: Column) -> Column:
+    """An exponential time with the given mean."""
+    return -F.log(draw) * mean
+
+
+def _events(rate: Column, draw: Column) -> Column:
+    """A count with mean ``rate`` and a long tail (geometric)."""
+    return F.floor(F.log(draw) / F.log(rate / (1 + rate)))
+
+
+def _share(strength: Column) -> Column:
+    return 1 / (1 + F.exp(-strength))
 
 
 def synthetic_applicants(keys: DataFrame, key: str = "key", id_prefix: str = "APP_") -> DataFrame:
     """One synthetic applicant per row of ``keys`` (a non-negative integer key)."""
-    draws = {"_" + d: normal_draw(key, d) for d in DRAWS_NORMAL}
-    draws.update({"_" + u: uniform_draw(key, u) for u in DRAWS_UNIFORM})
-    base = keys.select(col(key).alias(key)).withColumns(draws)
-
-    feats = {}
-    for name, (icpt, coefs, places, lo, hi, typ) in FEATURE_RECIPES.items():
-        x = F.round(_linear(icpt, coefs), places)
-        if lo is not None:
-            x = F.greatest(x, F.lit(float(lo)))
-        if hi is not None:
-            x = F.least(x, F.lit(float(hi)))
-        feats[name] = x.cast(typ)
-    b_icpt, b_coefs, b_cut = BANKRUPTCY_RECIPE
-    feats["bankruptcy_flag"] = (_linear(b_icpt, b_coefs) > F.lit(b_cut)).cast("int")
-    with_feats = base.withColumns(feats)
-
-    z = F.lit(LABEL_INTERCEPT)
-    for f, (w, c) in LABEL_WEIGHTS.items():
-        z = z + F.lit(w) * (F.col(f).cast("double") - F.lit(c))
-    z = z + F.lit(LABEL_NOISE) * F.col("_n4")
-    label = ((F.lit(1.0) / (F.lit(1.0) + F.exp(-z))) > F.col("_u1")).cast("int")
-
-    ordered = [
-        "fico_score", "vantage_score", "vendor_bankruptcy_score", "num_open_trades", "num_trades_ever",
-        "revolving_utilization_pct", "total_revolving_balance", "total_installment_balance",
-        "num_delinq_30_12m", "num_delinq_60_12m", "num_delinq_90_ever", "months_since_oldest_trade",
-        "months_since_newest_trade", "num_inquiries_6m", "bankruptcy_flag", "payment_velocity_trend",
-        "balance_trend_12m",
-    ]
-    return with_feats.select(
+    chance, bell = (lambda name: uniform_draw(key, name)), (lambda name: normal_draw(key, name))
+    discipline, need = F.col("_discipline"), F.col("_need")
+    files = keys.select(col(key).alias(key)).withColumn("_discipline", bell("discipline"))
+    files = files.withColumn("_need", 0.9 * bell("need") - 0.4 * discipline)
+    value = {
+        "months_since_oldest_trade": 6 + _waiting_time(130.0, chance("first account")),
+        "revolving_utilization_pct": F.round(100 * _share(0.9 * need - 0.5 * discipline - 0.3), 1),
+        "num_inquiries_6m": _events(0.8 * F.exp(0.6 * need), chance("inquiries")),
+        "num_delinq_30_12m": _events(0.35 * F.exp(0.5 * need - 0.9 * discipline), chance("late")),
+        "payment_velocity_trend": F.round(0.45 * discipline + 0.3 * bell("pace"), 2),
+        "balance_trend_12m": F.round(0.3 * need + 0.3 * bell("balance"), 2),
+    }
+    files = files.withColumns({name: _within(name, v) for name, v in value.items()})
+
+    age, late = F.col("months_since_oldest_trade"), F.col("num_delinq_30_12m")
+    value = {
+        "num_trades_ever": 2 + age / 14 * F.exp(0.35 * need) * chance("accounts"),
+        "months_since_newest_trade": F.least(age, _waiting_time(14 * F.exp(-0.5 * need), chance("last account"))),
+        "num_delinq_60_12m": F.floor(late * chance("later")),
+        "num_delinq_90_ever": _events((0.1 + 0.4 * late) * F.sqrt(age / 130), chance("arrears")),
+        "bankruptcy_flag": (chance("bankruptcy") < 0.02 + 0.04 * late).cast("int"),
+    }
+    files = files.withColumns({name: _within(name, v) for name, v in value.items()})
+
+    used, bankrupt = F.col("revolving_utilization_pct"), F.col("bankruptcy_flag")
+    points = 760 + age / 8 - 1.3 * used - 32 * late - 14 * F.col("num_delinq_90_ever") - 70 * bankrupt - 5 * F.col("num_inquiries_6m")
+    open_trades = 1 + F.col("num_trades_ever") * (0.2 + 0.6 * chance("open"))
+    value = {
+        "fico_score": points + 12 * bell("first bureau"),
+        "vantage_score": points - 8 + 14 * bell("second bureau"),
+        "vendor_bankruptcy_score": 1.6 * points - 500 + 60 * bell("vendor"),
+        "num_open_trades": open_trades,
+        "total_revolving_balance": F.round(used * open_trades * F.exp(3.2 + 0.5 * bell("limits"))),
+        "total_installment_balance": F.round(F.exp(9.6 + 0.4 * need + 0.8 * bell("loans"))),
+    }
+    files = files.withColumns({name: _within(name, v) for name, v in value.items()})
+
+    strain = 0.55 * late + 0.015 * used + 0.9 * bankrupt + 0.12 * F.col("num_inquiries_6m") - age / 400 + 0.8 * bell("unseen strain")
+    return files.select(
         F.format_string(id_prefix + "%010d", col(key).cast("long")).alias("applicant_id"),
-        *ordered,
-        label.alias("default_18m"),
+        *S.FEATURES_TABLE_ORDER,
+        (chance("default") < _share(strain - 1.4)).cast("int").alias(S.LABEL),
     )
+
+
+def _within(feature: str, value: Column) -> Column:
+    """The value in the feature's allowed range and type."""
+    low, high = S.FEATURE_RANGES[feature]
+    return clamp(value, low, high).cast("double" if isinstance(low, float) else "int")

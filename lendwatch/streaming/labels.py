@@ -4,7 +4,8 @@ Outcome labels arrive up to 18 months after scoring, far too late for
 stream-to-stream join state. Scores stay in a day-partitioned table; each
 micro-batch of outcomes is stored, the latest label of every id it mentions
 is merged into that table (rewriting only the days whose actuals change),
-and the performance report of those days is recomputed.
+and the performance report of those days is recomputed. A run that is stopped at
+any point and started again ends with the same tables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 
 from lendwatch.functions.columns import norm_label
 from lendwatch.operators import monitor as M
-from lendwatch.plans.jobs import merge_outcomes_into, read_by_day
+from lendwatch.plans.jobs import days_to_merge, merge_outcomes_into, read_by_day
+from lendwatch.session import is_complete
 from lendwatch.streaming.common import run_until_caught_up
 
 OUTCOME_SCHEMA = T.StructType(
@@ -36,9 +38,7 @@ def _replace_days(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def refresh_on_labels(spark: SparkSession, landing_dir: str, monitor_path: str, state_dir: str, checkpoint: str,
                       files_per_batch: int = 1000, trigger_seconds: int | None = None):
     perf_path = f"{state_dir}/performance"
-    try:
-        spark.read.parquet(perf_path).limit(1).count()
-    except Exception:
+    if not is_complete(spark, perf_path):
         _replace_days(M.daily_performance(read_by_day(spark, monitor_path)), perf_path)
     stream = spark.readStream.schema(OUTCOME_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
@@ -47,11 +47,15 @@ def refresh_on_labels(spark: SparkSession, landing_dir: str, monitor_path: str,
         seen = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{state_dir}/outcomes")
         ids = batch.select(norm_label("applicant_id").alias("_k")).distinct()
         relevant = seen.join(ids, norm_label(seen["applicant_id"]) == ids["_k"], "left_semi")
-        days = [d for d in merge_outcomes_into(spark, monitor_path, relevant) if d is not None]
-        if not days:
-            return
-        rows = read_by_day(spark, monitor_path).where(F.to_date("scored_at").isin(days))
-        _replace_days(M.daily_performance(rows), perf_path)
+        # The days are stored before the merge: a replay after a stop finds nothing left to merge, but still has them.
+        touched = f"{state_dir}/touched/epoch={epoch}"
+        if not is_complete(spark, touched):
+            found = [(d,) for d in days_to_merge(spark, monitor_path, relevant)]
+            spark.createDataFrame(found, "day date").coalesce(1).write.mode("overwrite").parquet(touched)
+        days = [r["day"] for r in spark.read.schema("day date").parquet(touched).collect()]
+        merge_outcomes_into(spark, monitor_path, relevant, days)
+        if dated := [d for d in days if d is not None]:
+            _replace_days(M.daily_performance(read_by_day(spark, monitor_path, dated)), perf_path)
 
     return run_until_caught_up(stream, handle, checkpoint, trigger_seconds)
 
