@@ -87,9 +87,9 @@ _GOOD_BASE_SQL = _GOOD_SQL.replace("AND scored_at IS NOT NULL ", "")
 MONITOR_HEALTH_CHECK_N_BAD_SQL = f"SELECT count(*) FILTER (WHERE NOT coalesce({_GOOD_SQL}, false)) AS n_bad FROM monitor_source"
 
 
-def monitor_baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 30% baseline, written with its bin profile; read back."""
-    out = new_run_dir(spark, "monitor_baseline_snapshot")
+def monitor_baseline_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A repeatable 30% baseline, written with its bin profile to ``out`` (replacing the last one there); read back."""
+    out = out or new_run_dir(spark, "monitor_baseline_snapshot")
     snap = M.baseline_sample(source(spark, data_dir))
     snap.write.mode("overwrite").parquet(f"{out}/baseline")
     stored = spark.read.parquet(f"{out}/baseline")

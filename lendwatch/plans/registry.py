@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwatch.session import is_complete
 from lendwatch import schema as S
 from lendwatch.functions.columns import norm_name
 
@@ -85,10 +86,7 @@ def repoint_alias(
 
 
 def _versions(spark: SparkSession, versions_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
-    except Exception:
-        return None
+    return spark.read.schema(VERSION_SCHEMA).parquet(versions_path) if is_complete(spark, versions_path) else None
 
 
 def register_version(

@@ -66,13 +66,15 @@ def review_batch(spark: SparkSession, data_dir: str, n: int = 20, version: str =
     """n current applications (the first n by id, so the batch repeats), scored
     and sorted by probability, highest first.
 
-    The limit runs before scoring, as a per-partition top-n with a final merge
-    of n rows per partition; nothing else leaves the executors.
+    The n ids are chosen first, so only their rows are reduced to current
+    applications and scored.
     """
     if not 10 <= n <= 100:
         raise ValueError("a review batch holds 10 to 100 applicants")
     card = SC.load_scorecard(weights(spark, data_dir), version)
-    batch = current(spark, data_dir).orderBy("applicant_id").limit(n)
+    apps = applications(spark, data_dir)
+    chosen = apps.select(F.col("applicant_id").alias("_id")).distinct().orderBy("_id").limit(n)
+    batch = A.current_applications(apps.join(F.broadcast(chosen), F.col("applicant_id").eqNullSafe(F.col("_id")), "left_semi"))
     p = card.probability() if card else F.lit(None).cast("double")
     scored = batch.withColumn("_p", p)
     return scored.select(

@@ -72,6 +72,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
 
 
+def last_change(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Latest modification time and total size of the files of a table."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    times = [f.getModificationTime() for f in store.listStatus(root)]
+    return max(times, default=0), store.getContentSummary(root).getLength()
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result as a Parquet table in the shared folder.
 
