@@ -71,7 +71,7 @@ def statistics(text: str | None) -> tuple[list[int], list[float]]:
     return [n, chars, symbols, repeated_lines, repeated], [
         float(np.log1p(n)), chars / n, symbols / n, repeated_lines / lines, repeated / n, len(ids) / n,
         max(0, top - 1) / n, upper / chars, digits / chars, text.count("!") / n, n / lines,
-    ]
+    ]
 
 
 @dataclass

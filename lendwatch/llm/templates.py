@@ -189,7 +189,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     )
     paths = counted.groupBy("host", "path").agg(
         *[F.sum(c).alias(c) for c in ("pages", "starts", "chars", "linked")],
-        F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
+        F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
 
     def template(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [main_paths(rows)]})

@@ -176,7 +176,7 @@ def fit_tagger(
     """
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(
         labels.where("toxic is not null").groupBy(F.col(id_col).alias("_id")).agg(F.max("toxic").alias("toxic")), "_id"
-    ).where("text is not null")
+    ).where("text is not null")
     share = sample / max(1, known.count())
     known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "toxic")
     cues = toxic_cues(known)
