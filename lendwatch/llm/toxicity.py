@@ -1,13 +1,14 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Labels exist for documents only, so token labels are derived first: among the
-word forms and beginnings that occur almost only in toxic documents, the fewest
-that explain the toxic documents are chosen, one after the other; tokens they
-match are labelled toxic. The field is then trained on short windows of labelled
+word forms and beginnings that occur almost only in toxic documents, few that
+explain each toxic document several times are chosen, one after the other; tokens
+they match are labelled toxic. The field is then trained on short windows of labelled
 tokens. Its features are a token's form and beginnings (hashed), and its
 transitions let toxic words draw in their neighbours. Forward-backward gives each
-token's probability; a document scores as high as its most toxic token, and its
-spans are the runs of tokens above one half.
+token's probability. A document's score weighs its most toxic token, its expected
+number of toxic tokens and its length, by a logistic fit on the training documents;
+its spans are the runs of tokens above one half.
 
 Each line of a text is one chain. Chains of a batch advance together, longest
 first, so whole texts of any length take no padding.
@@ -17,8 +18,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ BEGINNINGS = range(3, 8)
 WORD = re.compile(WORD_PATTERN)
 EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WINDOW = 4
+#: Different words that should explain a toxic document, so that no toxic word is taken for a clean one.
+EXPLANATIONS = 4
 
 
 def forms(word: bytes) -> list[bytes]:
@@ -80,6 +83,7 @@ def marginals(odds: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> tuple[
 class ToxicTagger:
     weights: np.ndarray
     step: np.ndarray
+    blend: np.ndarray
 
     def odds(self, words: list[bytes]) -> np.ndarray:
         ids = np.array([feature_ids(w) for w in words], dtype=np.int64).reshape(len(words), -1)
@@ -87,7 +91,12 @@ class ToxicTagger:
 
     def tag(self, texts) -> tuple[np.ndarray, list[list[dict]]]:
         """Score and toxic spans (character offsets) of each text; 0 and none for a text without words."""
-        scores, spans = np.zeros(len(texts)), [[] for _ in texts]
+        evidence, spans = self.read(texts)
+        return np.where(evidence[:, 0] > 0, 1 / (1 + np.exp(-np.clip(evidence @ self.blend, -30, 30))), 0.0), spans
+
+    def read(self, texts) -> tuple[np.ndarray, list[list[dict]]]:
+        """What a text's score is made of (1, highest log-odds, logarithms of toxic and all tokens; else 0), and its spans."""
+        evidence, spans = np.zeros((len(texts), 4)), [[] for _ in texts]
         for a, b in slices(texts):
             ids: dict[bytes, int] = {}
             row, lengths, counts = [], [], []
@@ -106,10 +115,11 @@ class ToxicTagger:
             for i, n in enumerate(counts, start=a):
                 own, end = toxic[end : end + n], end + n
                 if n:
-                    scores[i] = own.max()
-                    if scores[i] > 0.5:
+                    top = float(np.clip(own.max(), 1e-6, 1 - 1e-6))
+                    evidence[i] = 1, np.log(top / (1 - top)), np.log(own.sum() + 1e-3), np.log(n)
+                    if top > 0.5:
                         spans[i] = _spans(texts[i], own > 0.5)
-        return scores, spans
+        return evidence, spans
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:
@@ -124,7 +134,7 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict]:
 
 
 def toxic_cues(known: DataFrame, least_docs: int = 4, purity: float = 0.9, most: int = 20_000) -> set[bytes]:
-    """The fewest word forms and beginnings that explain the toxic texts of ``known`` (text, toxic)."""
+    """Few word forms and beginnings that explain the toxic texts of ``known`` (text, toxic), each several times if they can."""
 
     @F.pandas_udf("array<binary>")
     def distinct_forms(texts: pd.Series) -> pd.Series:
@@ -138,14 +148,17 @@ def toxic_cues(known: DataFrame, least_docs: int = 4, purity: float = 0.9, most:
     docs_of = defaultdict(set)
     for r in uses.where("toxic = 1").join(F.broadcast(pure), "form").select("form", "doc").collect():
         docs_of[bytes(r["form"])].add(r["doc"])
-    cues, explained = set(), set()
+    cues, times = set(), Counter()
     while docs_of:
         best = max(docs_of, key=lambda f: (len(docs_of[f]), f))
         if len(docs_of[best]) < least_docs:
             break
         cues.add(best)
-        explained = docs_of.pop(best)
-        docs_of = {f: left for f, d in docs_of.items() if len(left := d - explained) >= least_docs}
+        times.update(docs_of[best])
+        explained = {d for d in docs_of[best] if times[d] == EXPLANATIONS}
+        word = best.removesuffix(b"-")
+        others = {f: d for f, d in docs_of.items() if not (f.startswith(word) or word.startswith(f.removesuffix(b"-")))}
+        docs_of = {f: left for f, d in others.items() if len(left := d - explained) >= least_docs}
     return cues
 
 
@@ -184,7 +197,7 @@ def fit_tagger(
     weights, moves = np.zeros((1 << FEATURE_BITS) + 2), np.zeros((2, 2))
     if not rows:
         weights[-1] = -10.0
-        return ToxicTagger(weights, np.ones((2, 2)))
+        return ToxicTagger(weights, np.ones((2, 2)), np.array([-10.0, 0, 0, 0]))
     ids = np.array([feature_ids(w) for r in rows for w in r["words"]], dtype=np.int64)
     toxic = np.array([t for r in rows for t in r["toxic"]], dtype=float)
     lengths = np.array([len(r["words"]) for r in rows])
@@ -208,7 +221,26 @@ def fit_tagger(
         bias -= 0.5 * bias_slope / np.sqrt(bias_pace)
         moves -= 0.2 * move_slope / np.sqrt(move_pace)
     weights[used], weights[-1] = own, bias
-    return ToxicTagger(weights.astype(np.float32), np.exp(moves))
+    tagger = ToxicTagger(weights.astype(np.float32), np.exp(moves), np.zeros(4))
+    return replace(tagger, blend=_fit_blend(known, tagger))
+
+
+def _fit_blend(known: DataFrame, tagger: ToxicTagger, steps: int = 30) -> np.ndarray:
+    """Weights that turn the evidence in a text into its probability of being labelled toxic (Newton's method)."""
+    shared = known.sparkSession.sparkContext.broadcast(tagger)
+
+    @F.pandas_udf("array<double>")
+    def evidence(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(shared.value.read(texts.array)[0]))
+
+    found = known.select(evidence("text").alias("x"), "toxic").collect()
+    x, toxic = np.array([r["x"] for r in found]), np.array([r["toxic"] for r in found], dtype=float)
+    blend = np.zeros(x.shape[1])
+    for _ in range(steps):
+        guess = 1 / (1 + np.exp(-np.clip(x @ blend, -30, 30)))
+        curve = (x * (guess * (1 - guess))[:, None]).T @ x + np.eye(len(blend))
+        blend -= np.linalg.solve(curve, x.T @ (guess - toxic) + blend)
+    return blend
 
 
 def tag_toxicity(docs: DataFrame, tagger: ToxicTagger, text_col: str = "text") -> tuple[DataFrame, str]:
