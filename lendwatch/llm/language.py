@@ -34,7 +34,6 @@ SCALE = 16.0
 UNKNOWN = "und"
 PUNCTUATION = b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~\0"
 DIGIT = re.compile(rb"[0-9]")
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def read_pieces(ranks_path: str) -> list[np.ndarray]:
@@ -121,7 +120,7 @@ class LanguageModel:
             words = list(ids)
             logs = np.concatenate([Words(words[i : i + WORDS_AT_ONCE], self.pieces).scores(self.chance) for i in range(0, len(words), WORDS_AT_ONCE)])
             for i, (text, row) in enumerate(zip(texts[a:b], rows, strict=True), start=a):
-                if row and LETTER.search(text):
+                if row and any(map(str.isalpha, text)):
                     total = logs[row].sum(axis=0)
                     best = int(total.argmax())
                     names[i], certainty[i] = self.languages[best], 1.0 / np.exp(total - total[best]).sum()

@@ -190,9 +190,12 @@ def fit_tagger(
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(
         labels.where("toxic is not null").groupBy(F.col(id_col).alias("_id")).agg(F.max("toxic").alias("toxic")), "_id"
     ).where("text is not null")
-    share = sample / max(1, known.count())
+    sizes = known.agg(F.count("toxic").alias("docs"), F.avg("toxic").alias("toxic")).first()
+    share = sample / max(1, sizes["docs"])
+    toxic_share = min(0.5, max(0.01, sizes["toxic"] or 0.0))
     known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "toxic")
-    cues = toxic_cues(known)
+    # So many toxic documents that hardly one of ten thousand forms would be in them, and in no others, by chance.
+    cues = toxic_cues(known, least_docs=max(4, round(np.log(10_000) / -np.log(toxic_share))))
     rows = _training_windows(known, cues) if cues else []
     weights, moves = np.zeros((1 << FEATURE_BITS) + 2), np.zeros((2, 2))
     if not rows:
@@ -225,7 +228,7 @@ def fit_tagger(
     return replace(tagger, blend=_fit_blend(known, tagger))
 
 
-def _fit_blend(known: DataFrame, tagger: ToxicTagger, steps: int = 30) -> np.ndarray:
+def _fit_blend(known: DataFrame, tagger: ToxicTagger, steps: int = 30, ridge: float = 0.1) -> np.ndarray:
     """Weights that turn the evidence in a text into its probability of being labelled toxic (Newton's method)."""
     shared = known.sparkSession.sparkContext.broadcast(tagger)
 
@@ -238,8 +241,8 @@ def _fit_blend(known: DataFrame, tagger: ToxicTagger, steps: int = 30) -> np.nda
     blend = np.zeros(x.shape[1])
     for _ in range(steps):
         guess = 1 / (1 + np.exp(-np.clip(x @ blend, -30, 30)))
-        curve = (x * (guess * (1 - guess))[:, None]).T @ x + np.eye(len(blend))
-        blend -= np.linalg.solve(curve, x.T @ (guess - toxic) + blend)
+        curve = (x * (guess * (1 - guess))[:, None]).T @ x + ridge * np.eye(len(blend))
+        blend -= np.linalg.solve(curve, x.T @ (guess - toxic) + ridge * blend)
     return blend
 
 
