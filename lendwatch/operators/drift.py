@@ -137,6 +137,27 @@ def binned_shares_with_edges(window: DataFrame, base: DataFrame, edges: DataFram
     return full.withColumn("a", F.coalesce(F.col("cnt"), F.lit(0)) / F.col("count_used")).drop("cnt")
 
 
+def category_shares(source: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As ``binned_shares`` for string columns: every label (trimmed, in upper case) is a bin of its own.
+
+    A day's bins are its own labels and the baseline's. Null labels are not used.
+    """
+    def labels(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        wide = good_rows(df).select(*keys, *[norm_label(c).alias(c) for c in columns])
+        long = wide.unpivot(list(keys), list(columns), "column_name", "bin").where("bin is not null")
+        return long.groupBy(*keys, "column_name", "bin").agg(F.count(F.lit(1)).alias("cnt"))
+
+    window = labels(source.withColumn("day", F.to_date("scored_at")), ["day"])
+    totals = window.groupBy("day", "column_name").agg(F.sum("cnt").alias("count_used"))
+    base = labels(baseline, [])
+    base_totals = base.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    base = base.join(base_totals, "column_name").select("column_name", "bin", (F.col("cnt") / F.col("n")).alias("b"))
+    expected = totals.join(base, "column_name").select("day", "column_name", "bin", F.lit(0).cast("long").alias("cnt"), "b")
+    seen = window.join(base_totals, "column_name", "left_semi").withColumn("b", F.lit(0.0))
+    shares = seen.unionByName(expected).groupBy("day", "column_name", "bin").agg(F.sum("cnt").alias("cnt"), F.sum("b").alias("b"))
+    return shares.join(totals, ["day", "column_name"]).withColumn("a", F.col("cnt") / F.col("count_used")).drop("cnt")
+
+
 def psi(shares: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     a = F.greatest(F.col("a"), F.lit(PSI_FLOOR))
     b = F.greatest(F.col("b"), F.lit(PSI_FLOOR))

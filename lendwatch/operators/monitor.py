@@ -59,6 +59,26 @@ def feature_columns(df: DataFrame, roles: dict[str, str] = S.MONITOR_ROLES) -> l
     return [c for c in df.columns if c.lower() not in lower]
 
 
+def monitored_table(df: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Any model's scored table under the column names that the monitor's metrics read.
+
+    ``roles`` maps the table's own id, timestamp, score, class and actual columns
+    to these roles. Without an actual column, no outcome is known yet; a baseline
+    has no timestamp. All other columns keep their names: pass the features among
+    them as ``columns`` to the drift and statistics functions.
+    """
+    own = {role: name for name, role in roles.items()}
+    if missing := {"id", "score", "class"} - own.keys():
+        raise ValueError(f"no column for {sorted(missing)}")
+    standard = {role: name for name, role in S.MONITOR_ROLES.items() if role != "segment"}
+    renamed = {own[role]: name for role, name in standard.items() if role in own}
+    kept = {c.lower() for c in df.columns if c not in renamed}
+    if clash := kept & set(standard.values()):
+        raise ValueError(f"columns {sorted(clash)} need another name or a role")
+    out = df.withColumnsRenamed(renamed)
+    return out if "actual" in own else out.withColumn(standard["actual"], F.lit(None).cast("int"))
+
+
 def failed_rules(has_timestamp: bool = True) -> Column:
     """Names of the monitor rules a row breaks (empty array for a good row)."""
     p = F.col("prob_default")

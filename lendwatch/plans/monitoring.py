@@ -135,6 +135,35 @@ def daily_js_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return DR.jensen_shannon(DR.binned_shares(w, b)).select("day", "column_name", "metric_value", "count_used")
 
 
+def daily_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI per day of the product and channel mix against the baseline's."""
+    shares = DR.category_shares(source(spark, data_dir), baseline(spark, data_dir), ["product_type", "channel"])
+    return DR.psi(shares).select("day", "column_name", "metric_value", "count_used")
+
+
+def _category_psi_sql(column: str) -> str:
+    label = NORM_LABEL_SQL.format(c=column)
+    return f"""
+SELECT d.day, '{column}' AS column_name,
+       sum((greatest(a, 1e-4) - greatest(b, 1e-4)) * ln(greatest(a, 1e-4) / greatest(b, 1e-4))) AS metric_value,
+       any_value(d.n)::BIGINT AS count_used
+FROM (SELECT g.day, g.n, coalesce(w.c, 0) / g.n::DOUBLE AS a, coalesce(b.c, 0) / g.base_n::DOUBLE AS b
+      FROM (SELECT t.day, t.n, l.v, (SELECT count(*) FROM monitor_baseline WHERE coalesce({GOOD_BASELINE_ROW_SQL}, false) AND {column} IS NOT NULL) AS base_n
+            FROM (SELECT scored_at::DATE AS day, count(*) AS n FROM monitor_source
+                  WHERE coalesce({GOOD_ROW_SQL}, false) AND {column} IS NOT NULL GROUP BY 1) t,
+                 (SELECT {label} AS v FROM monitor_source WHERE {column} IS NOT NULL
+                  UNION SELECT {label} FROM monitor_baseline WHERE {column} IS NOT NULL) l) g
+      LEFT JOIN (SELECT scored_at::DATE AS day, {label} AS v, count(*) AS c FROM monitor_source
+                 WHERE coalesce({GOOD_ROW_SQL}, false) GROUP BY 1, 2) w ON w.day = g.day AND w.v = g.v
+      LEFT JOIN (SELECT {label} AS v, count(*) AS c FROM monitor_baseline
+                 WHERE coalesce({GOOD_BASELINE_ROW_SQL}, false) GROUP BY 1) b ON b.v = g.v) d
+GROUP BY 1"""
+
+
+#: Labels found on neither side of a day add nothing to its sum.
+DAILY_CATEGORY_DRIFT_SQL = " UNION ALL ".join(_category_psi_sql(c) for c in ("product_type", "channel"))
+
+
 def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     w, b = _window_and_base(spark, data_dir, segments=["channel"])
     return DR.psi(DR.binned_shares(w, b, ["channel"]), ["channel"]).select(

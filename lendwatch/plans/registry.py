@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,3 +154,25 @@ def version_path(spark: SparkSession, registry_dir: str, model_name: str, versio
     if not rows:
         raise KeyError(f"model {model_name!r} has no version {version_name!r}")
     return f"{registry_dir}/models/{rows[0]['model_name']}/{rows[0]['version_name']}"
+
+
+def point_model_alias(
+    spark: SparkSession, registry_dir: str, model_name: str, alias: str, version_name: str, set_at: datetime, set_by: str
+) -> None:
+    """Let an alias of a trained model mean a registered version from ``set_at`` on; an unknown version fails.
+
+    Pointing it back to an earlier version rolls the model back.
+    """
+    version_path(spark, registry_dir, model_name, version_name)
+    row = spark.createDataFrame([(alias.strip().lower(), version_name.strip().lower(), set_at, set_by)], ALIAS_SCHEMA)
+    row.write.mode("append").parquet(f"{registry_dir}/aliases/{model_name.strip().lower()}")
+
+
+def load_aliased_model(spark: SparkSession, registry_dir: str, model_name: str, alias: str) -> PipelineModel:
+    """The fitted pipeline of the version that the alias means now."""
+    path = f"{registry_dir}/aliases/{model_name.strip().lower()}"
+    history = spark.read.schema(ALIAS_SCHEMA).parquet(path) if is_complete(spark, path) else None
+    version = resolve_alias(history, alias) if history is not None else None
+    if version is None:
+        raise KeyError(f"model {model_name!r} has no alias {alias!r}")
+    return PipelineModel.load(version_path(spark, registry_dir, model_name, version))

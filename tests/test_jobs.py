@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendwatch import schema as S
 from lendwatch.operators import training as TR
 from lendwatch.operators.scorecard import Scorecard
+from lendwatch.operators.explain import register_sql_model
 from lendwatch.plans import registry as REG
 from lendwatch.sources.synthetic import synthetic_applicants
 from lendwatch.streaming import arrivals as AR
@@ -54,6 +55,34 @@ def test_registry_roundtrip_and_duplicates(spark, small_model):
     assert generated["version_name"].startswith("v_")
 
 
+def test_model_alias_rolls_back(spark, small_model):
+    apps, model = small_model
+    other = TR.fit(apps, TR.TreeParams(n_estimators=2, max_depth=2), n_rows=3000)
+    reg = fresh()
+    for name, fitted in (("V1", model), ("V2", other)):
+        REG.register_version(spark, reg, fitted, "m", {}, "", "loan_applications", version_name=name)
+    with pytest.raises(KeyError):
+        REG.load_aliased_model(spark, reg, "m", "production")
+    trees = []
+    for day, version in enumerate(("v1", "V2", "v1"), start=1):
+        REG.point_model_alias(spark, reg, "M", "Production", version, dt.datetime(2024, 3, day), "a")
+        trees.append(REG.load_aliased_model(spark, reg, "m", "production").stages[-1].getNumTrees)
+    assert trees == [5, 2, 5]
+    with pytest.raises(KeyError):
+        REG.point_model_alias(spark, reg, "m", "production", "v9", dt.datetime(2024, 3, 9), "a")
+
+
+def test_trained_model_in_sql(spark, small_model):
+    apps, model = small_model
+    path = f"{fresh()}/model"
+    model.write().save(path)
+    register_sql_model(spark, "default_chance", model, path, S.FEATURES_MODEL_ORDER)
+    TR.predict(model, apps).createOrReplaceTempView("scored_by_pipeline")
+    call = f"default_chance({', '.join(S.FEATURES_MODEL_ORDER)})"
+    row = spark.sql(f"SELECT count(*) AS n, max(abs({call} - prob_default)) AS gap FROM scored_by_pipeline").first()
+    assert row["n"] == 3000 and row["gap"] < 1e-9
+
+
 def test_alias_repoint_and_rollback(spark):
     aliases = f"{fresh()}/aliases"
     hist = [("production", "v1", dt.datetime(2024, 1, 1), "a"), ("Production", "V2", dt.datetime(2024, 2, 1), "b")]
