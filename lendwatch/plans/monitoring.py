@@ -20,7 +20,7 @@ from lendwatch.plans.sql_parts import (
     monitored_values_sql,
     performance_sql,
 )
-from lendwatch.session import new_run_dir
+from lendwatch.session import cut, new_run_dir
 from lendwatch.sources.tables import read_table
 
 
@@ -220,7 +220,9 @@ DEFAULT_CALIBRATION = (date(2024, 11, 1), date(2024, 11, 22), date(2024, 12, 11)
 def drift_alerts(spark: SparkSession, data_dir: str, cal_start=None, cal_end=None, end=None) -> DataFrame:
     cs, ce, e = DEFAULT_CALIBRATION
     cal_start, cal_end, end = cal_start or cs, cal_end or ce, end or e
-    return DR.alerts(daily_psi_drift(spark, data_dir), daily_performance_report(spark, data_dir), cal_start, cal_end, end)
+    # Bounds and alerts both read the reports, so each is computed once.
+    psi, performance = cut(daily_psi_drift(spark, data_dir)), cut(daily_performance_report(spark, data_dir))
+    return DR.alerts(psi, performance, cal_start, cal_end, end)
 
 
 def attach_latest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
