@@ -1,24 +1,20 @@
-"""Near-duplicate embeddings by search over a robust-pruned flat graph.
-
-Centroids from a bounded sample split the vectors into overlapping clusters:
-each vector joins its nearest few. Every cluster builds a graph in which a
-vector keeps neighbours that no kept neighbour already covers (robust pruning).
-The adjacency lists of a vector from all its clusters are united. Then each
-vector is searched for once, in its nearest cluster: greedily from the medoid to
-its surroundings, and on from there through every vector within range. Only pairs
-whose cosine was computed and reaches the limit are links.
-
-Recall is audited against brute force for a sample of vectors; if it falls
-short, clusters overlap more and the search runs again.
-
-Vectors with equal components travel once. A cluster must fit into a task: its
-vectors may take some hundred megabytes.
+"""Near-duplicate embeddings by exact comparison, skipping clusters too far away.
+
+Centroids from a bounded sample order the vectors by cluster. The vectors are
+then taken in portions, as queries, and each portion meets all vectors from its
+own place on. A query is compared with a block of a cluster only if the block's
+centre and radius allow a cosine at the limit (triangle inequality on angles), so
+no link is missed, whatever the size of a group or its place. Each pair is seen once
+and counts for both sides.
+
+The work grows with the square of the number of vectors that lie too near to
+each other to be skipped. Memory does not: a task holds one portion and one
+block. Vectors with equal components travel once.
 """
 
 from __future__ import annotations
 
-import heapq
-import warnings
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,12 +29,10 @@ from lendwatch.session import cut
 CLUSTER_SIZE = 1500
 MOST_CLUSTERS = 16_384
 SAMPLE_VALUES = 1_000_000
-DEGREE = 24
-CANDIDATES = 64
-COVER = 1.2
-BEAM = 24
-AUDITED = 256
-LEAST_RECALL = 0.95
+#: Components of the queries that travel to all tasks at a time, vectors a stored file, and vectors compared at once.
+QUERY_VALUES = 4_000_000
+FILE_ROWS = 4096
+BLOCK = 1024
 
 
 def unit(vectors) -> np.ndarray:
@@ -62,104 +56,67 @@ def fit_centroids(distinct: DataFrame, rows: int, size: int, rounds: int = 8) ->
     return centroids
 
 
-def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
-    """Each point's neighbours: the nearest first, without those nearer (by ``COVER``) to a kept one; links go both ways."""
-    near = min(CANDIDATES, len(points) - 1)
-    out: list[set[int]] = [set() for _ in points]
-    for start in range(0, len(points), 1024):
-        cosines = points[start : start + 1024] @ points.T
-        cosines[np.arange(len(cosines)), np.arange(start, start + len(cosines))] = -2
-        nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near] if near else np.zeros((len(cosines), 0), int)
-        for i, own in enumerate(nearest, start=start):
-            left = own[np.argsort(-cosines[i - start, own], kind="stable")]
-            while len(left) and len(out[i]) < DEGREE:
-                kept = left[0]
-                out[i].add(int(kept))
-                covered = COVER * np.sqrt(np.maximum(0, 1 - points[left] @ points[kept])) <= np.sqrt(np.maximum(0, 1 - cosines[i - start, left]))
-                covered[0] = True
-                left = left[~covered]
-    for i in range(len(points)):
-        for j in list(out[i]):
-            if len(out[j]) < 2 * DEGREE:
-                out[j].add(i)
-    return [np.array(sorted(x), dtype=np.int64) for x in out]
-
-
-def range_search(points: np.ndarray, neighbours: list[np.ndarray], query: int, start: int, least: float) -> np.ndarray:
-    """Points with cosine ``least`` or more to a point: a greedy walk from ``start``, then on through all in range."""
-    target = points[query]
-    cosines = np.full(len(points), np.nan)
-    cosines[start] = points[start] @ target
-    ahead, best = [(-cosines[start], start)], [cosines[start]]
-    while ahead:
-        closeness, at = heapq.heappop(ahead)
-        if -closeness < least and len(best) >= BEAM and -closeness < best[0]:
-            break
-        fresh = neighbours[at][np.isnan(cosines[neighbours[at]])]
-        if len(fresh):
-            cosines[fresh] = points[fresh] @ target
-            for c, i in zip(cosines[fresh].tolist(), fresh.tolist(), strict=True):
-                if c >= least or len(best) < BEAM or c > best[0]:
-                    heapq.heappush(ahead, (-c, i))
-                    heapq.heappush(best, c)
-                    if len(best) > BEAM:
-                        heapq.heappop(best)
-    cosines[query] = np.nan
-    return np.flatnonzero(cosines >= least)
-
-
-def _nearest_clusters(centroids: Broadcast, overlap: int):
-    @F.pandas_udf("array<int>")
+def _nearest_cluster(centroids: Broadcast):
+    @F.pandas_udf("int")
     def nearest(embeddings: pd.Series) -> pd.Series:
-        cosines = unit(embeddings) @ centroids.value.T
-        return pd.Series(np.argsort(-cosines, axis=1, kind="stable")[:, :overlap].astype(np.int32).tolist())
+        return pd.Series((unit(embeddings) @ centroids.value.T).argmax(axis=1).astype(np.int32))
 
     return nearest
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    keys = rows["key"].to_numpy()
-    lists = pruned_neighbours(unit(rows["embedding"]))
-    return pd.DataFrame({"key": keys, "near": [keys[x].tolist() for x in lists]})
-
-
-def _search(least: float):
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("key", ignore_index=True)
-        points, keys, uses = unit(rows["embedding"]), rows["key"].to_numpy(), rows["copies"].to_numpy()
-        here = pd.Index(keys)
-        neighbours = [n[n >= 0] for n in (here.get_indexer(np.unique(x)) for x in rows["near"])]
-        medoid = int((points @ points.sum(axis=0)).argmax())
-        group = np.arange(len(rows))
-        links = np.zeros(len(rows), dtype=np.int64)
-        home = np.flatnonzero(rows["rank"] == 0)
-        for query in home.tolist():
-            found = range_search(points, neighbours, query, medoid, least)
-            links[query] = uses[found].sum()
-            joined = np.unique(group[np.append(found, query)])
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
-        tied = np.flatnonzero((group != np.arange(len(rows))) | (rows["rank"] == 0))
-        return pd.DataFrame({"key": keys[tied], "tied_to": keys[group[tied]], "links": np.where(rows["rank"][tied] == 0, links[tied], -1)})
-
-    return search
-
-
-def _recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDITED`` vectors (by hash), counted against all vectors, that the search found."""
-    audited = distinct.orderBy(F.xxhash64("key"), "key").limit(AUDITED).join(found, "key").select("key", "embedding", "links").collect()
-    if not audited:
-        return 1.0
-    queries = unit([r["embedding"] for r in audited])
-
-    def count(batches):
-        for batch in batches:
-            hits = (queries @ unit(batch["embedding"]).T >= least) @ batch["copies"].to_numpy()
-            yield pd.DataFrame({"i": np.arange(len(queries)), "n": hits})
+def portions(stored: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Key ranges (first, end) of ``most`` rows each; keys are those of ``monotonically_increasing_id``."""
+    starts, room = [], 0
+    for part, rows in stored.groupBy(F.shiftright("key", 33).alias("part")).count().orderBy("part").collect():
+        at = 0
+        while at < rows:
+            if not room:
+                starts.append((part << 33) + at)
+                room = most
+            step = min(room, rows - at)
+            at, room = at + step, room - step
+    return list(zip(starts, [*starts[1:], (1 << 63) - 1], strict=True))
 
-    own = distinct.where(F.col("key").isin([r["key"] for r in audited])).agg(F.sum("copies")).first()[0]
-    there = distinct.select("embedding", "copies").mapInPandas(count, "i int, n long").agg(F.sum("n")).first()[0] - own
-    return sum(r["links"] for r in audited) / there if there > 0 else 1.0
+
+def _compare(portion: Broadcast, least: float):
+    """Links between the portion's queries and rows of higher keys: (key, tied_to, links), for both sides."""
+    reach = np.arccos(least) + 1e-6
+
+    def compare(batches):
+        queries, keys, copies = portion.value
+        group, links = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int64)
+        for batch in batches:
+            out = []
+            edges = np.flatnonzero(np.diff(batch["cluster"], prepend=-1))
+            for first, end in zip(edges, [*edges[1:], len(batch)], strict=True):
+                for at in range(first, end, BLOCK):
+                    rows = batch.iloc[at : min(end, at + BLOCK)]
+                    points, own, uses = unit(rows["embedding"]), rows["key"].to_numpy(), rows["copies"].to_numpy()
+                    centre = points.sum(axis=0)
+                    centre /= max(np.linalg.norm(centre), 1e-9)
+                    radius = np.arccos(np.clip((points @ centre).min(), -1, 1))
+                    near = np.flatnonzero((queries @ centre >= np.cos(min(np.pi, radius + reach)) - 1e-9) & (keys < own.max()))
+                    for part in np.split(near, range(4 * BLOCK, len(near), 4 * BLOCK)):
+                        hits = queries[part] @ points.T >= least
+                        if len(part) and keys[part[-1]] >= own.min():
+                            hits &= keys[part][:, None] < own
+                        linked = np.flatnonzero(hits.any(axis=0))
+                        if not len(linked):
+                            continue
+                        some = np.flatnonzero(hits.any(axis=1))
+                        part, hits = part[some], hits[np.ix_(some, linked)]
+                        links[part] += np.where(hits, uses[linked], 0).sum(axis=1)
+                        theirs = np.where(hits, copies[part][:, None], 0).sum(axis=0)
+                        for i, row in enumerate(linked):
+                            joined = group[part[hits[:, i]]]
+                            if (joined != joined[0]).any():
+                                group[np.isin(group, joined)] = joined[0]
+                            out.append((own[row], keys[joined[0]], theirs[i]))
+            yield pd.DataFrame(out, columns=["key", "tied_to", "links"], dtype=np.int64)
+        some = np.flatnonzero(links)
+        yield pd.DataFrame({"key": keys[some], "tied_to": keys[group[some]], "links": links[some]})
+
+    return compare
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -183,27 +140,23 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     count = distinct.count()
     if not count:
         return lone.select(F.col("id").alias(id_col), "n_links", "component_id")
-    centroids = vectors.sparkSession.sparkContext.broadcast(fit_centroids(distinct, count, size))
-    search = _search(least)
-    overlap, recall = 3, 0.0
-    while recall < LEAST_RECALL:
-        overlap = min(overlap, len(centroids.value))
-        placed = cut(distinct.withColumn("clusters", _nearest_clusters(centroids, overlap)("embedding")))
-        sharded = placed.select("key", "embedding", "copies", F.posexplode("clusters").alias("rank", "cluster"))
-        lists = sharded.groupBy("cluster").applyInPandas(_build, "key long, near array<long>")
-        united = cut(lists.groupBy("key").agg(F.flatten(F.collect_list("near")).alias("near")))
-        graph = sharded.join(united, "key")
-        found = cut(graph.groupBy("cluster").applyInPandas(search, "key long, tied_to long, links long"))
-        counts = found.where("links >= 0").select("key", "links")
-        recall = _recall(distinct, counts, least)
-        if overlap == len(centroids.value) or overlap >= 24:
-            break
-        overlap *= 2
-    if recall < LEAST_RECALL:
-        warnings.warn(f"near-duplicate search found {recall:.0%} of the audited links", stacklevel=2)
-    roots = connected_components(found.select(F.col("key").alias("a"), F.col("tied_to").alias("b")))
-    rooted = distinct.join(counts, "key").join(roots, F.col("key") == F.col("node"), "left")
-    rooted = cut(rooted.select("embedding", "first", "copies", "links", F.coalesce("root", "key").alias("root")))
+    context = vectors.sparkSession.sparkContext
+    nearest = _nearest_cluster(context.broadcast(fit_centroids(distinct, count, size)))
+    placed = cut(distinct.select("embedding", "first", "copies", nearest("embedding").alias("cluster")))
+    ordered = placed.repartitionByRange(-(-count // FILE_ROWS), "cluster", "embedding").sortWithinPartitions("cluster", "embedding")
+    stored = cut(ordered.withColumn("key", F.monotonically_increasing_id()))
+    found = []
+    for first, end in portions(stored, max(1, QUERY_VALUES // size)):
+        own = stored.where(F.col("key").between(first, end - 1)).select("key", "embedding", "copies").toArrow().to_pandas().sort_values("key")
+        portion = context.broadcast((unit(own["embedding"]), own["key"].to_numpy(), own["copies"].to_numpy()))
+        rows_on = stored.where(F.col("key") >= first).select("key", "embedding", "copies", "cluster")
+        found.append(cut(rows_on.mapInPandas(_compare(portion, least), "key long, tied_to long, links long")))
+        portion.destroy()
+    links = reduce(DataFrame.union, found)
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    roots = connected_components(links.select(F.col("key").alias("a"), F.col("tied_to").alias("b")))
+    rooted = stored.join(counts, "key", "left").join(roots, F.col("key") == F.col("node"), "left")
+    rooted = cut(rooted.select("embedding", "first", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "key").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     result = rooted.join(smallest, "root").select("embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     return rows.join(result, "embedding").select("id", "n_links", "component_id").union(lone).withColumnRenamed("id", id_col)

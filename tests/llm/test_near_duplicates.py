@@ -86,8 +86,23 @@ def test_vectors_match_brute_force(spark):
     linked = unit @ unit.T >= 0.95
     true = linked.sum(axis=1) - 1
     got = np.array([found[i]["n_links"] for i in range(len(rows))])
-    assert (got <= true).all() and got.sum() >= 0.95 * true.sum()
+    assert (got == true).all()
     root = roots(range(len(rows)), list(zip(*np.nonzero(linked), strict=True)))
-    assert np.mean([found[i]["component_id"] == root[i] for i in root]) > 0.98
+    assert all(found[i]["component_id"] == root[i] for i in root)
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i, _ in strange)
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def near_copies(draw, groups, size, width=16):
+    """Unit vectors made up for the test: groups of distinct vectors, with cosines far above the limit within each."""
+    centres = np.linalg.qr(draw.normal(size=(width, groups)))[0].T
+    points = (centres[:, None] + draw.normal(scale=0.01, size=(groups, size, width))).reshape(-1, width)
+    return [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+
+
+def test_a_group_over_many_clusters_keeps_all_links(spark, monkeypatch):
+    monkeypatch.setattr("lendwatch.llm.vectors.CLUSTER_SIZE", 20)
+    monkeypatch.setattr("lendwatch.llm.vectors.QUERY_VALUES", 16 * 700, raising=False)
+    rows = near_copies(np.random.default_rng(4), 1, 2000)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == 2000 and {(r["n_links"], r["component_id"]) for r in found} == {(1999, 0)}
