@@ -106,3 +106,9 @@ def test_a_group_over_many_clusters_keeps_all_links(spark, monkeypatch):
     rows = near_copies(np.random.default_rng(4), 1, 2000)
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert len(found) == 2000 and {(r["n_links"], r["component_id"]) for r in found} == {(1999, 0)}
+
+
+def test_groups_without_a_bridge_keep_all_links(spark):
+    rows = near_copies(np.random.default_rng(5), 6, 100)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == 600 and all((r["n_links"], r["component_id"]) == (99, r["vec_id"] // 100 * 100) for r in found)
