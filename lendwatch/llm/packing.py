@@ -28,6 +28,8 @@ from lendwatch.session import cut
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Special tokens of the vocabulary; written in a text, they are single ids too.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECE_SCHEMA = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -36,7 +38,7 @@ PIECE_SCHEMA = (
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
 def token_line(docs: DataFrame, ranks_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -45,10 +47,10 @@ def token_line(docs: DataFrame, ranks_path: str, end_id: int, id_col: str, text_
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, at = _encoder(ranks.value).encode_ordinary, TaskContext.get().partitionId(), 0
+        encoder, part, at = _encoder(ranks.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for a, b in slices(batch["text"].array):
-                ids = [np.array([*encode(t or ""), end_id], dtype="<u4") for t in batch["text"].array[a:b]]
+                ids = [np.array([*encoder.encode(t or "", allowed_special="all"), end_id], dtype="<u4") for t in batch["text"].array[a:b]]
                 ends = at + np.cumsum([len(x) for x in ids])
                 starts = np.concatenate([[at], ends[:-1]])
                 at = int(ends[-1])
@@ -66,7 +68,7 @@ def pack_documents(
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit values.
     A null or empty text is the end id alone. Repeated rows are packed one by
-    one. Special tokens written in a text are ordinary text. An empty table
+    one. A special token written in a text becomes its single id. An empty table
     gives no pieces. Other input columns are ignored.
     """
     line = cut(token_line(docs, ranks_path, end_id, id_col, text_col))

@@ -32,6 +32,16 @@ def test_packing_round_trip(odd_docs, odd_rows, no_docs):
     assert packing.pack_documents(no_docs, packing.default_ranks()).count() == 0
 
 
+def test_special_tokens_in_texts_are_single_ids(spark):
+    """Texts made up for the test, with the special token at either end, doubled, inside a word and cut short."""
+    texts = ["<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>\n b", "<|endoftext| >", "end  <|endoftext|>"]
+    reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_ranks())
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces.collect()}
+    assert found == {i: [*reader.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert found[0] == [50256, 1]
+
+
 def test_languages(odd_docs, no_docs):
     model = language.fit_language_model(odd_docs, language.default_pieces())
     found, name = language.identify(odd_docs, model)
