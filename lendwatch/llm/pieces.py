@@ -5,9 +5,11 @@ piece of the vocabulary, highest score first and leftmost among equals; the
 first pair merges and proposes the pairs it forms with its new neighbours, until
 no pair is left. Characters outside the vocabulary become their bytes.
 
-No piece of such a vocabulary has a space mark after another character, so
-words merge apart from each other, and a word met before is looked up. Every
-batch is checked against the sentencepiece library.
+Where no piece of the vocabulary reaches from one word into the next, words merge
+apart from each other, and a word met before is looked up. The new words of a
+batch merge side by side: each has a row of pair scores for its agenda. Words that
+are long or hold unknown characters take a heap instead. Every batch is checked
+against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 from lendwatch.llm.common import fresh_name, slices, table
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words a worker remembers, and the longest that it remembers.
-WORDS_KEPT, LONGEST_KEPT = 100_000, 60
+#: Ways to part a text, finest first: letters from other characters, before space marks, not at all.
+WORDS = [re.compile(p, re.DOTALL) for p in (f"{SPACE}*[^\\W\\d_²³¹]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_²³¹])+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
+#: Letters of the words that a worker remembers, words merged side by side, and the longest of these.
+LETTERS_KEPT, WORDS_AT_ONCE, LONGEST = 5_000_000, 4096, 40
 
 codecs.register_error("each_byte", lambda fault: ("�", fault.start + 1))
 
@@ -46,8 +49,9 @@ class PieceCodec:
         plain = sorted(set(ids) - set(special) - set(in_bytes))
         self.ids = {self.library.id_to_piece(i): i for i in plain}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
-        if len(in_bytes) != 256 or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
-            raise ValueError("the vocabulary needs a piece for every byte, and spaces only at the start of pieces")
+        if len(in_bytes) != 256:
+            raise ValueError("the vocabulary needs a piece for every byte")
+        self.words = next(words for words in WORDS if all(map(words.fullmatch, self.ids)))
         self.byte_ids = sorted(in_bytes, key=lambda i: int(self.library.id_to_piece(i)[1:-1], 16))
         self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
         self.surface = [b""] * len(ids)
@@ -57,6 +61,16 @@ class PieceCodec:
             self.surface[i] = bytes([value])
         self.surface[self.library.unk_id()] = " ⁇ ".encode()
         self.known: dict[str, bytes] = {}
+        self.held = 0
+        # Pairs of pieces that form a piece, sorted by both ids, with the piece's id and score.
+        self.letters = np.full(0x110000, -1, dtype=np.int64)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        halves = ((self.ids.get(piece[:k]), self.ids.get(piece[k:]), i) for piece, i in self.ids.items() for k in range(1, len(piece)))
+        pairs = sorted((a * len(ids) + b, i) for a, b, i in halves if a is not None and b is not None)
+        self.pairs, self.joined = np.array([*pairs, (np.iinfo(np.int64).max, 0)], dtype=np.int64).T.copy()
+        self.pair_scores = np.append([self.library.get_score(i) for _, i in pairs], -np.inf)
 
     def merged(self, word: str) -> list[str]:
         """The pieces that a word's characters merge into."""
@@ -79,6 +93,51 @@ class PieceCodec:
                 heappush(agenda, (-scores[pair], h, i, pair))
         return [s for s in symbols if s is not None]
 
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places of the pairs in ``pairs``; the last place for those that form no piece."""
+        keys = np.where((left < 0) | (right < 0), -1, left * len(self.surface) + right)
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, at, len(self.pairs) - 1)
+
+    def merge_side_by_side(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge each row of character ids (-1: none); merged pieces stand where they start, -1 elsewhere."""
+        rows, width = symbols.shape
+        symbols = np.pad(symbols, ((0, 0), (1, 1)), constant_values=-1)
+        after = np.tile(np.arange(1, width + 3), (rows, 1))
+        before = after - 2
+        pair = np.pad(self._pair(symbols[:, :-1], symbols[:, 1:]), ((0, 0), (0, 1)), constant_values=len(self.pairs) - 1)
+        scores = self.pair_scores[pair]
+        while True:
+            i = scores.argmax(axis=1)
+            row = np.flatnonzero(scores[np.arange(rows), i] > -np.inf)
+            if not len(row):
+                return symbols[:, 1:-1]
+            i = i[row]
+            j, h = after[row, i], before[row, i]
+            k = after[row, j]
+            symbols[row, i], symbols[row, j], scores[row, j] = self.joined[pair[row, i]], -1, -np.inf
+            after[row, i], before[row, k] = k, i
+            for left, right in ((i, k), (h, i)):
+                pair[row, left] = at = self._pair(symbols[row, left], symbols[row, right])
+                scores[row, left] = self.pair_scores[at]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of short words."""
+        words = sorted(words, key=len)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            width, lengths = len(some[-1]), np.fromiter(map(len, some), np.int64, len(some))
+            points = np.frombuffer("".join(w.ljust(width) for w in some).encode("utf-32-le"), dtype="<u4").reshape(-1, width)
+            there = np.arange(width) < lengths[:, None]
+            letters = np.where(there, self.letters[points], -1)
+            merged = self.merge_side_by_side(letters)
+            ends = 4 * (merged >= 0).sum(axis=1).cumsum()
+            line, start = merged[merged >= 0].astype("<i4").tobytes(), 0
+            unknown = ((letters < 0) & there).any(axis=1)
+            for word, end, odd in zip(some, ends.tolist(), unknown.tolist(), strict=True):
+                self.known[word] = self._word(word) if odd else line[start:end]
+                start = end
+
     def _word(self, word: str) -> bytes:
         ids: list[int] = []
         for piece in self.merged(word):
@@ -86,18 +145,17 @@ class PieceCodec:
             ids.extend([self.byte_ids[b] for b in piece.encode()] if known is None else [known])
         return np.array(ids, dtype="<i4").tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
-        for word in WORD.findall(self.library.normalize(text)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._word(word)
-                if len(word) <= LONGEST_KEPT:
-                    if len(known) >= WORDS_KEPT:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), dtype="<i4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The piece ids of each text."""
+        rows = [self.words.findall(self.library.normalize(text)) for text in texts]
+        if self.held > LETTERS_KEPT:
+            self.known.clear()
+            self.held = 0
+        new = set().union(*rows).difference(self.known)
+        self.held += sum(map(len, new))
+        self.learn([w for w in new if len(w) <= LONGEST])
+        self.known.update((w, self._word(w)) for w in new if len(w) > LONGEST)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), dtype="<i4") for row in rows]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the pieces, without the space that encoding puts before it."""
@@ -108,8 +166,7 @@ class PieceCodec:
 
     def agrees(self, text: str, ids: np.ndarray, decoded: str) -> bool:
         """Whether the library gives the same ids and the same text."""
-        theirs = self.library.encode(text)
-        return theirs == ids.tolist() and self.library.decode(theirs) == decoded
+        return np.array_equal(self.library.encode_as_numpy(text), ids) and self.library.decode(ids.tolist()) == decoded
 
 
 @lru_cache(maxsize=2)
@@ -132,11 +189,10 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> t
         ours = _codec(model.value)
         for batch in batches:
             for first, end in slices(batch.array):
-                rows = []
-                for text in batch.array[first:end]:
-                    ids = ours.encode(text or "")
+                texts, rows = [t or "" for t in batch.array[first:end]], []
+                for text, ids in zip(texts, ours.encode(texts), strict=True):
                     decoded = ours.decode(ids)
-                    rows.append((ids, decoded, ours.agrees(text or "", ids, decoded)))
+                    rows.append((ids, decoded, ours.agrees(text, ids, decoded)))
                 yield pd.DataFrame(rows, columns=["ids", "decoded", "checked"])
 
     name = fresh_name(docs, "pieces")

@@ -19,8 +19,8 @@ def test_ids_and_texts_equal_those_of_the_library(library):
         ours = PieceCodec(f.read())
     draw = random.Random(3)
     letters = "aaabcdehilnorstu   ▁\n.,'ABT09éßñж中́\U0001f600"
-    for text in [*ODD, *("".join(draw.choices(letters, k=draw.randint(1, 120))) for _ in range(2000))]:
-        ids = ours.encode(text)
+    texts = [*ODD, *("".join(draw.choices(letters, k=draw.randint(1, 120))) for _ in range(2000))]
+    for text, ids in zip(texts, ours.encode(texts), strict=True):
         assert ids.tolist() == library.encode(text)
         assert ours.decode(ids) == library.decode(ids.tolist())
 
