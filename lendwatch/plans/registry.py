@@ -63,6 +63,12 @@ def current_aliases(aliases: DataFrame) -> DataFrame:
     return latest.select("alias", "model_version", "set_at")
 
 
+def append_assignment(spark: SparkSession, history_path: str, alias: str, version: str, set_at: datetime, set_by: str) -> None:
+    """Let an alias mean a version from ``set_at`` on; earlier assignments stay in the history."""
+    row = spark.createDataFrame([(alias.strip().lower(), version.strip().lower(), set_at, set_by)], ALIAS_SCHEMA)
+    row.write.mode("append").parquet(history_path)
+
+
 def repoint_alias(
     spark: SparkSession,
     aliases_path: str,
@@ -81,8 +87,7 @@ def repoint_alias(
     known = weights.where(norm_name("model_version") == F.lit(v)).limit(1).count() > 0
     if not known:
         raise ValueError(f"version {version!r} has no scorecard rows; alias {alias!r} not changed")
-    row = spark.createDataFrame([(alias.strip().lower(), v, set_at, set_by)], ALIAS_SCHEMA)
-    row.write.mode("append").parquet(aliases_path)
+    append_assignment(spark, aliases_path, alias, v, set_at, set_by)
     return current_aliases(spark.read.schema(ALIAS_SCHEMA).parquet(aliases_path))
 
 
@@ -164,8 +169,7 @@ def point_model_alias(
     Pointing it back to an earlier version rolls the model back.
     """
     version_path(spark, registry_dir, model_name, version_name)
-    row = spark.createDataFrame([(alias.strip().lower(), version_name.strip().lower(), set_at, set_by)], ALIAS_SCHEMA)
-    row.write.mode("append").parquet(f"{registry_dir}/aliases/{model_name.strip().lower()}")
+    append_assignment(spark, f"{registry_dir}/aliases/{model_name.strip().lower()}", alias, version_name, set_at, set_by)
 
 
 def load_aliased_model(spark: SparkSession, registry_dir: str, model_name: str, alias: str) -> PipelineModel:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendwatch import schema as S
 from lendwatch.operators import training as TR
 from lendwatch.operators.scorecard import Scorecard
-from lendwatch.operators.explain import register_sql_model
+from lendwatch.operators.sql_model import register_sql_model
 from lendwatch.plans import registry as REG
 from lendwatch.sources.synthetic import synthetic_applicants
 from lendwatch.streaming import arrivals as AR
@@ -79,8 +79,14 @@ def test_trained_model_in_sql(spark, small_model):
     register_sql_model(spark, "default_chance", model, path, S.FEATURES_MODEL_ORDER)
     TR.predict(model, apps).createOrReplaceTempView("scored_by_pipeline")
     call = f"default_chance({', '.join(S.FEATURES_MODEL_ORDER)})"
-    row = spark.sql(f"SELECT count(*) AS n, max(abs({call} - prob_default)) AS gap FROM scored_by_pipeline").first()
-    assert row["n"] == 3000 and row["gap"] < 1e-9
+    both = f"SELECT {call} AS p, prob_default FROM scored_by_pipeline"
+    row = spark.sql(
+        f"SELECT count(*) AS n, max(abs(p.output_feature_1 - prob_default)) AS gap, max(abs(p.output_feature_0 + p.output_feature_1 - 1)) AS rest FROM ({both})"
+    ).first()
+    assert row["n"] == 3000 and row["gap"] < 1e-12 and row["rest"] < 1e-12
+    blank = ", ".join(["NULL", "double('NaN')"] + ["CAST(NULL AS INT)"] * 15)
+    nothing = TR.predict(model, apps.limit(1).select(*[F.lit(None).cast(S.feature_type(f)).alias(f) for f in S.FEATURES_MODEL_ORDER])).first()
+    assert spark.sql(f"SELECT default_chance({blank}).output_feature_1 AS p").first()["p"] == pytest.approx(nothing["prob_default"], abs=1e-12)
 
 
 def test_alias_repoint_and_rollback(spark):
