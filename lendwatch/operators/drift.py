@@ -41,9 +41,14 @@ def used(df: DataFrame) -> DataFrame:
     return df.where(v.isNotNull() & ~F.isnan(v))
 
 
-def window_values(source: DataFrame, columns=S.MONITORED_COLUMNS, segments: Sequence[str] = ()) -> DataFrame:
-    """Used values of good source rows: day, segments..., column_name, value."""
-    src = good_rows(source).withColumn("day", F.to_date("scored_at"))
+def window_values(
+    source: DataFrame, columns=S.MONITORED_COLUMNS, segments: Sequence[str] = (), time_key: Column | None = None
+) -> DataFrame:
+    """Used values of good source rows: day, segments..., column_name, value.
+
+    ``time_key`` puts other windows in the place of days.
+    """
+    src = good_rows(source).withColumn("day", F.to_date("scored_at") if time_key is None else time_key)
     src = src.withColumns({s: norm_label(s) for s in segments})
     return used(long_values(src, columns, ["day", *segments]))
 
@@ -137,7 +142,7 @@ def binned_shares_with_edges(window: DataFrame, base: DataFrame, edges: DataFram
     return full.withColumn("a", F.coalesce(F.col("cnt"), F.lit(0)) / F.col("count_used")).drop("cnt")
 
 
-def category_shares(source: DataFrame, baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_shares(source: DataFrame, baseline: DataFrame, columns: Sequence[str], time_key: Column | None = None) -> DataFrame:
     """As ``binned_shares`` for string columns: every label (trimmed, in upper case) is a bin of its own.
 
     A day's bins are its own labels and the baseline's. Null labels are not used.
@@ -147,7 +152,7 @@ def category_shares(source: DataFrame, baseline: DataFrame, columns: Sequence[st
         long = wide.unpivot(list(keys), list(columns), "column_name", "bin").where("bin is not null")
         return long.groupBy(*keys, "column_name", "bin").agg(F.count(F.lit(1)).alias("cnt"))
 
-    window = labels(source.withColumn("day", F.to_date("scored_at")), ["day"])
+    window = labels(source.withColumn("day", F.to_date("scored_at") if time_key is None else time_key), ["day"])
     totals = window.groupBy("day", "column_name").agg(F.sum("cnt").alias("count_used"))
     base = labels(baseline, [])
     base_totals = base.groupBy("column_name").agg(F.sum("cnt").alias("n"))
@@ -188,9 +193,21 @@ def mean_shift(window: DataFrame, base: DataFrame) -> DataFrame:
 STAT_METRICS = ["COUNT", "COUNT_NULL", "MIN", "MAX", "AVG", "SUM"]
 
 
-def stat_report(source: DataFrame, columns=S.MONITORED_COLUMNS) -> DataFrame:
+def text_stat_report(source: DataFrame, columns: Sequence[str], time_key: Column) -> DataFrame:
+    """Per window (``day``) and string column: COUNT and COUNT_NULL."""
+    rows = source.where(F.col("scored_at").isNotNull()).withColumn("day", time_key)
+    values = rows.select("day", *columns).unpivot(["day"], list(columns), "column_name", "value")
+    agg = values.groupBy("day", "column_name").agg(F.count("value").alias("known"), F.count(F.lit(1)).alias("count_used"))
+    stacked = F.array(
+        F.struct(F.lit("COUNT").alias("metric"), F.col("known").cast("double").alias("metric_value")),
+        F.struct(F.lit("COUNT_NULL").alias("metric"), (F.col("count_used") - F.col("known")).cast("double").alias("metric_value")),
+    )
+    return agg.select("day", "column_name", F.inline(stacked), "count_used")
+
+
+def stat_report(source: DataFrame, columns=S.MONITORED_COLUMNS, time_key: Column | None = None) -> DataFrame:
     """Per day and column: COUNT (NaN counts), COUNT_NULL, MIN, MAX, AVG, SUM."""
-    rows = source.where(F.col("scored_at").isNotNull()).withColumn("day", F.to_date("scored_at"))
+    rows = source.where(F.col("scored_at").isNotNull()).withColumn("day", F.to_date("scored_at") if time_key is None else time_key)
     vals = long_values(rows, columns, ["day"])
     v = F.col("value")
     fin = F.when(~F.isnan(v), v)

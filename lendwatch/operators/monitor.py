@@ -59,6 +59,15 @@ def feature_columns(df: DataFrame, roles: dict[str, str] = S.MONITOR_ROLES) -> l
     return [c for c in df.columns if c.lower() not in lower]
 
 
+def check_roles(df: DataFrame, roles: dict[str, str]) -> None:
+    """Fail, naming them all, for columns that are missing or whose type does not fit their role."""
+    if missing := set(roles) - set(df.columns):
+        raise ValueError(f"columns {sorted(missing)} are missing")
+    found = column_roles(df.select(*roles), roles).where("not valid").collect()  # one row per role
+    if found:
+        raise ValueError(f"columns of the wrong type: {', '.join(f'{r.column_name} ({r.role}) is {r.data_type}' for r in found)}")
+
+
 def monitored_table(df: DataFrame, roles: dict[str, str]) -> DataFrame:
     """Any model's scored table under the column names that the monitor's metrics read.
 

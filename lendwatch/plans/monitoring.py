@@ -141,6 +141,36 @@ def daily_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return DR.psi(shares).select("day", "column_name", "metric_value", "count_used")
 
 
+def string_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both drift metrics per day of the product and channel mix, each label a bin of its own."""
+    shares = cut(DR.category_shares(source(spark, data_dir), baseline(spark, data_dir), ["product_type", "channel"]))
+    both = [DR.psi(shares).withColumn("metric", F.lit("POPULATION_STABILITY_INDEX")), DR.jensen_shannon(shares).withColumn("metric", F.lit("JENSEN_SHANNON"))]
+    return both[0].unionByName(both[1]).select("day", "column_name", "metric", "metric_value", "count_used")
+
+
+def _string_shares_sql(column: str) -> str:
+    label = NORM_LABEL_SQL.format(c=column)
+    return f"""
+SELECT day, '{column}' AS column_name, n, coalesce(w.c, 0) / n::DOUBLE AS a, coalesce(b.c, 0) / m::DOUBLE AS b
+FROM (SELECT scored_at::DATE AS day, count(*) AS n FROM monitor_source WHERE coalesce({GOOD_ROW_SQL}, false) AND {column} IS NOT NULL GROUP BY 1)
+CROSS JOIN (SELECT count(*) AS m FROM monitor_baseline WHERE coalesce({GOOD_BASELINE_ROW_SQL}, false) AND {column} IS NOT NULL)
+CROSS JOIN (SELECT {label} AS v FROM monitor_source WHERE {column} IS NOT NULL UNION SELECT {label} FROM monitor_baseline WHERE {column} IS NOT NULL)
+LEFT JOIN (SELECT scored_at::DATE AS day, {label} AS v, count(*) AS c FROM monitor_source WHERE coalesce({GOOD_ROW_SQL}, false) GROUP BY 1, 2) w USING (day, v)
+LEFT JOIN (SELECT {label} AS v, count(*) AS c FROM monitor_baseline WHERE coalesce({GOOD_BASELINE_ROW_SQL}, false) GROUP BY 1) b USING (v)"""
+
+
+STRING_COLUMN_DRIFT_SQL = f"""
+WITH sh AS ({" UNION ALL ".join(_string_shares_sql(c) for c in ("product_type", "channel"))})
+SELECT day, column_name, 'POPULATION_STABILITY_INDEX' AS metric,
+       sum((greatest(a, 1e-4) - greatest(b, 1e-4)) * ln(greatest(a, 1e-4) / greatest(b, 1e-4))) FILTER (WHERE a + b > 0) AS metric_value, any_value(n)::BIGINT AS count_used
+FROM sh GROUP BY 1, 2
+UNION ALL
+SELECT day, column_name, 'JENSEN_SHANNON',
+       sqrt(greatest(0.5 * sum(CASE WHEN a > 0 THEN a * log2(2 * a / (a + b)) ELSE 0 END) + 0.5 * sum(CASE WHEN b > 0 THEN b * log2(2 * b / (a + b)) ELSE 0 END), 0)), any_value(n)::BIGINT
+FROM sh GROUP BY 1, 2
+"""
+
+
 def _category_psi_sql(column: str) -> str:
     label = NORM_LABEL_SQL.format(c=column)
     return f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from lendwatch import schema as S
 from lendwatch.functions.policy import decision, outcome_text, screen_tier
 from lendwatch.operators import applications as A
 from lendwatch.operators import scorecard as SC
+from lendwatch.operators.decisions import threshold_table
 from lendwatch.plans.applicants import applications
 from lendwatch.plans.registry import resolve_alias
 from lendwatch.plans.sql_parts import CURRENT_APPLICATIONS_CTE, scorecard_cte, scorecard_probability
@@ -62,6 +65,27 @@ FROM s
 """
 
 
+#: Decline thresholds to compare: 0.05, 0.10, ... 0.95.
+THRESHOLDS = tuple(round(0.05 * k, 2) for k in range(1, 20))
+
+
+def policy_threshold_table(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """Approval rate against default rate for each possible decline threshold."""
+    return threshold_table(score_and_decide(spark, data_dir), thresholds)
+
+
+POLICY_THRESHOLD_TABLE_SQL = f"""
+WITH s AS ({SCORE_AND_DECIDE_SQL}),
+k AS (SELECT prob_default AS p, default_18m AS y FROM s WHERE prob_default IS NOT NULL AND default_18m IS NOT NULL),
+t AS (SELECT (k / 100.0)::DOUBLE AS threshold FROM range(5, 100, 5) r(k))
+SELECT threshold, count(*) FILTER (WHERE p <= threshold)::BIGINT AS n_approved, count(*) FILTER (WHERE p > threshold)::BIGINT AS n_declined,
+       count(*) FILTER (WHERE p <= threshold)::DOUBLE / nullif(count(p), 0) AS approval_rate,
+       avg(y) FILTER (WHERE p <= threshold) AS approved_default_rate, avg(y) FILTER (WHERE p > threshold) AS declined_default_rate,
+       count(*) FILTER (WHERE p > threshold AND y = 1)::DOUBLE / nullif(count(*) FILTER (WHERE y = 1), 0) AS defaults_avoided
+FROM t, k GROUP BY threshold
+"""
+
+
 def review_batch(spark: SparkSession, data_dir: str, n: int = 20, version: str = "v1") -> DataFrame:
     """n current applications (the first n by id, so the batch repeats), scored
     and sorted by probability, highest first.
