@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.session import cut
@@ -11,18 +11,25 @@ from lendwatch.session import cut
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in ``links`` (a, b); root is the smallest node that links reach.
 
-    Each step points every node to its smallest neighbour (or itself) and
-    replaces links by links between what their ends point to; the number of
-    nodes shrinks until no link is left. The steps' maps, applied in order,
-    give the roots. Minima aggregate before the shuffle, so a node with very
-    many links costs no more than others; each step ends in a stored table.
-    An empty table gives an empty result.
+    Each step draws a new random rank for every node, points every node to the
+    lowest-ranked one among itself and its neighbours, and replaces links by links
+    between what their ends point to. Whatever the order of the nodes, about half
+    of them remain, until no link is left. The steps' maps, applied in order,
+    lead every node to one of its component, whose smallest node is the root.
+    Minima aggregate before the shuffle, so a node with very many links costs no
+    more than others; each step ends in a stored table. An empty table gives an
+    empty result.
     """
     links = cut(links.select("a", "b").where("a <> b").distinct())
     maps = []
     while not links.isEmpty():
         ends = links.select("a", "b").union(links.select("b", "a"))
-        points = cut(ends.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
+
+        def ranked(node: str, step: int = len(maps)) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
+
+        lowest = ends.groupBy("a").agg(F.min(ranked("b")).alias("lowest"))
+        points = cut(lowest.select(F.col("a").alias("node"), F.least("lowest", ranked("a"))["node"].alias("root")))
         maps.append(points)
         links = cut(
             links.join(points.select(F.col("node").alias("a"), F.col("root").alias("x")), "a")
@@ -33,8 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
     if not maps:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    roots = maps.pop()
+    ends = maps.pop()
     while maps:
-        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
-        roots = maps.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
-    return roots
+        later = ends.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        ends = maps.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    ends = cut(ends)
+    return ends.join(ends.groupBy("root").agg(F.min("node").alias("smallest")), "root").select("node", F.col("smallest").alias("root"))

@@ -7,8 +7,8 @@ fitted by expectation maximisation on the commonest words of a bounded sample
 of labelled texts.
 
 Words are lower-cased, lose their punctuation and carry a leading space, which
-the vocabulary's pieces use to mark a word's start. Pieces longer than six bytes are left out,
-and words above 64 bytes are scored in runs of 64 bytes.
+the vocabulary's pieces use to mark a word's start. Words above 64 bytes are taken in
+runs of 64 bytes. Pieces are looked up by a 64-bit hash of their bytes.
 """
 
 from __future__ import annotations
@@ -17,18 +17,23 @@ import base64
 import os
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lendwatch.llm.common import WORD_PATTERN, fresh_name, id_remainder, slices, table, utf8
 
-LONGEST_PIECE = 6
 LONGEST_RUN = 64
-WORDS_AT_ONCE = 8_000
+#: Bytes of the words laid out at once.
+BYTES_AT_ONCE = 128_000
+#: Weight of each byte over the next one in a piece's hash, which wraps around at 64 bits.
+HASH_STEP = 0x9E3779B97F4A7C15
 #: Keeps the forward sums of long words inside the range of doubles; taken out again from the logarithm.
 SCALE = 16.0
 UNKNOWN = "und"
@@ -36,15 +41,26 @@ PUNCTUATION = b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~\0"
 DIGIT = re.compile(rb"[0-9]")
 
 
+def piece_hash(piece: bytes) -> int:
+    return reduce(lambda value, byte: (value * HASH_STEP + byte) % (1 << 64), piece, 0)
+
+
 def read_pieces(ranks_path: str) -> list[np.ndarray]:
-    """Per piece length, the sorted pieces of a public vocabulary as packed integers; single bytes are complete."""
+    """Per piece length, the sorted hashes of a public vocabulary's lower-case pieces; single bytes are complete."""
     with open(ranks_path, "rb") as f:
         tokens = {base64.b64decode(line.split()[0]) for line in f}
-    tokens |= {bytes([b]) for b in range(256)}
-    return [
-        np.array(sorted(int.from_bytes(t, "big") for t in tokens if len(t) == n and t == t.lower() or len(t) == n == 1), dtype=np.int64)
-        for n in range(1, LONGEST_PIECE + 1)
-    ]
+    tokens = {t for t in tokens if t == t.lower()} | {bytes([b]) for b in range(256)}
+    return [np.array(sorted(piece_hash(t) for t in tokens if len(t) == n), dtype=np.uint64) for n in range(1, max(map(len, tokens)) + 1)]
+
+
+def by_length(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Places of words of like length, longest first, about ``BYTES_AT_ONCE`` together."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order, at = np.argsort(-lengths, kind="stable"), 0
+    while at < len(order):
+        some = max(1, BYTES_AT_ONCE // max(1, int(lengths[order[at]])))
+        yield order[at : at + some]
+        at += some
 
 
 class Words:
@@ -56,17 +72,21 @@ class Words:
         self.lengths = lengths[self.order]
         self.width = int(self.lengths[0]) if len(words) else 0
         padded = np.array([words[i] for i in self.order], dtype=f"S{max(1, self.width)}")
-        grid = padded.view(np.uint8).reshape(len(words), -1).astype(np.int64)
+        grid = padded.view(np.uint8).reshape(len(words), -1).astype(np.uint64)
         self.active = [int(np.searchsorted(-self.lengths, -t, side="right")) for t in range(self.width + 1)]
-        first, none = 0, sum(map(len, pieces))
+        first, none, weight = 0, sum(map(len, pieces)), 1
         self.ids, key = [], np.zeros_like(grid)
         for n, known in enumerate(pieces, start=1):
             if n > self.width:
                 break
             key = key.copy()
-            key[:, n - 1 :] += grid[:, : self.width - n + 1] << (8 * (n - 1))
-            at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-            self.ids.append(np.where(known[at] == key, first + at, none).astype(np.int32))
+            key[:, n - 1 :] += grid[:, : self.width - n + 1] * np.uint64(weight)
+            weight = weight * HASH_STEP % (1 << 64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                self.ids.append(np.where(known[at] == key, first + at, none).astype(np.int32))
+            else:
+                self.ids.append(np.full(key.shape, none, dtype=np.int32))
             first += len(known)
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
@@ -114,11 +134,13 @@ class LanguageModel:
         names, certainty = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
         for a, b in slices(texts):
             ids: dict[bytes, int] = {}
-            rows = [self._runs(t, ids) for t in texts[a:b]]
+            rows = [[ids.setdefault(run, len(ids)) for word in plain_words(t) for run in runs(word)] for t in texts[a:b]]
             if not ids or not self.languages:
                 continue
             words = list(ids)
-            logs = np.concatenate([Words(words[i : i + WORDS_AT_ONCE], self.pieces).scores(self.chance) for i in range(0, len(words), WORDS_AT_ONCE)])
+            logs = np.empty((len(words), len(self.languages)))
+            for places in by_length(words):
+                logs[places] = Words([words[i] for i in places], self.pieces).scores(self.chance)
             for i, (text, row) in enumerate(zip(texts[a:b], rows, strict=True), start=a):
                 if row and any(map(str.isalpha, text)):
                     total = logs[row].sum(axis=0)
@@ -126,13 +148,9 @@ class LanguageModel:
                     names[i], certainty[i] = self.languages[best], 1.0 / np.exp(total - total[best]).sum()
         return list(names), certainty
 
-    @staticmethod
-    def _runs(text: str | None, ids: dict[bytes, int]) -> list[int]:
-        row = []
-        for word in plain_words(text):
-            for at in range(0, len(word), LONGEST_RUN):
-                row.append(ids.setdefault(word[at : at + LONGEST_RUN], len(ids)))
-        return row
+
+def runs(word: bytes) -> list[bytes]:
+    return [word[at : at + LONGEST_RUN] for at in range(0, len(word), LONGEST_RUN)]
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -152,15 +170,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Piece probabilities per language, from about ``docs_per_language`` texts and their commonest words.
 
-    Rows with a null text or language teach nothing. With no labelled row at
-    all, the model knows no language and calls every text ``und``.
+    Rows with a null text or language teach nothing. The sample is drawn by a hash
+    of the whole row, so that copies of a text under different ids are drawn apart.
+    A language whose sample holds no word gives all pieces the same chance.
+    With no labelled row at all, the model knows no language and calls every text ``und``.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    plain = [f.name for f in labelled.schema.fields if isinstance(f.dataType, AtomicType)]
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(*plain).alias("draw")).dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)]) if sizes else None
     if shares is None:
         return LanguageModel([], [], np.zeros((1, 0)))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * float(1 << 20))
+    sample = rows.where(F.pmod("draw", F.lit(1 << 20)) < shares[F.col("lang")] * float(1 << 20))
     words = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})"))).alias("word"))
     counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -173,18 +194,25 @@ def fit_language_model(
         uses_of = Counter()
         for row in common:
             if row["lang"] == lang:
-                uses_of.update({w[:LONGEST_RUN]: row["n"] for w in plain_words(row["word"])})
-        seen, weights = Words(list(uses_of), pieces), np.array(list(uses_of.values()), dtype=float)
+                for word in plain_words(row["word"]):
+                    for run in runs(word):
+                        uses_of[run] += row["n"]
+        words, weights = list(uses_of), np.array(list(uses_of.values()), dtype=float)
+        seen = [(Words([words[i] for i in places], pieces), weights[places]) for places in by_length(words)]
         chance = np.append(0.02**lengths, 0.0)[:, None]
         for _ in range(steps):
-            uses = seen.expected_counts(chance, weights)[:-1] + 0.02
+            uses = sum((some.expected_counts(chance, own)[:-1] for some, own in seen), np.full(len(lengths), 0.02))
             chance = np.append(uses / uses.sum(), 0.0)[:, None]
         columns.append(chance)
     return LanguageModel(sorted(sizes), pieces, np.concatenate(columns, axis=1))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> tuple[DataFrame, str]:
-    """``docs`` with a struct column (lang, score) of the likeliest language, and that column's name."""
+    """``docs`` with a struct column (lang, score) of the likeliest language, and that column's name.
+
+    Null and empty texts and those without a letter are ``und`` with score 0.
+    Repeated rows get the same answer each; an empty table stays empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

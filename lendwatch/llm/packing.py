@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ from lendwatch.session import cut
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Special tokens of the vocabulary; written in a text, they are single ids too.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: White space of the split pattern. Runs from this length on would exhaust its matcher, so they are merged as one piece.
+LONG_GAP = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 PIECE_SCHEMA = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -41,6 +44,27 @@ def _encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's ids, whatever the length of its white-space runs."""
+    if len(text) < 100_000 or not LONG_GAP.search(text):
+        return encoder.encode(text, allowed_special="all")
+    ids: list[int] = []
+    special = "|".join(map(re.escape, SPECIAL_TOKENS))
+    for part in re.split(f"({special})", text):
+        if part in SPECIAL_TOKENS:
+            ids.append(SPECIAL_TOKENS[part])
+            continue
+        at = 0
+        for gap in LONG_GAP.finditer(part):
+            # The last character of a gap belongs to what follows it.
+            end = gap.end() if gap.end() == len(part) else gap.end() - 1
+            ids += encoder.encode_ordinary(part[at : gap.start()])
+            ids += encoder._encode_single_piece(part[gap.start() : end])
+            at = end
+        ids += encoder.encode_ordinary(part[at:])
+    return ids
+
+
 def token_line(docs: DataFrame, ranks_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """(id, part, at, ids): each row's token ids and their place among the tokens of its partition."""
     with open(ranks_path, "rb") as f:
@@ -49,8 +73,8 @@ def token_line(docs: DataFrame, ranks_path: str, end_id: int, id_col: str, text_
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, at = _encoder(ranks.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in slices(batch["text"].array):
-                ids = [np.array([*encoder.encode(t or "", allowed_special="all"), end_id], dtype="<u4") for t in batch["text"].array[a:b]]
+            for a, b in slices(batch["text"].array, 1_000_000):
+                ids = [np.array([*token_ids(encoder, t or ""), end_id], dtype="<u4") for t in batch["text"].array[a:b]]
                 ends = at + np.cumsum([len(x) for x in ids])
                 starts = np.concatenate([[at], ends[:-1]])
                 at = int(ends[-1])

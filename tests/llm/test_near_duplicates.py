@@ -1,9 +1,11 @@
 import numpy as np
 import xxhash
 
+from lendwatch.llm import components
 from lendwatch.llm.components import connected_components
 from lendwatch.llm.simhash import bucket_links, fingerprint, fingerprint_links, near_duplicates
 from lendwatch.llm.vectors import near_duplicate_vectors
+from lendwatch.session import cut
 
 
 def roots(nodes, pairs):
@@ -35,6 +37,13 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_an_ordered_chain_takes_few_steps(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "cut", lambda df: stored.append(df) or cut(df))
+    rows = connected_components(spark.range(10_000).selectExpr("id as a", "id + 1 as b")).collect()
+    assert len(rows) == 10_001 and {r["root"] for r in rows} == {0} and len(stored) <= 2 * 30
+
+
 def test_links_join_all_prints_within_the_distance(spark):
     draw = np.random.default_rng(2)
     centres = [int(x) for x in draw.integers(0, 1 << 63, 60)]

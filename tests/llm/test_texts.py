@@ -42,6 +42,15 @@ def test_special_tokens_in_texts_are_single_ids(spark):
     assert found[0] == [50256, 1]
 
 
+def test_very_long_white_space(spark):
+    reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    gaps = [" " * 2_000_000, "\n" * 1_200_000, " \n\u00a0" * 400_000]
+    texts = [t for gap in gaps for t in (f"one{gap}two", f"{gap}!", f"end {gap}", f"a{gap}<|endoftext|>{gap}")]
+    encoder = packing._encoder(open(packing.default_ranks(), "rb").read())
+    for text in texts:
+        assert packing.token_ids(encoder, text) == reader.encode(text, add_special_tokens=False).ids
+
+
 def test_languages(odd_docs, no_docs):
     model = language.fit_language_model(odd_docs, language.default_pieces())
     found, name = language.identify(odd_docs, model)
@@ -52,15 +61,23 @@ def test_languages(odd_docs, no_docs):
     assert language.fit_language_model(no_docs, language.default_pieces()).score(["the"])[0] == ["und"]
 
 
+def test_languages_with_hardly_a_word(spark):
+    """A language of dots only, and one that has a single text under many ids."""
+    rows = [(i, prose(i, 20, "fr"), "fr") for i in range(20)] + [(100, "...", "dots")] + [(i, prose(7, 30), "en") for i in range(200, 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, language.default_pieces(), docs_per_language=50)
+    assert model.languages == ["dots", "en", "fr"] and model.score([prose(7, 30), prose(3, 20, "fr")])[0] == ["en", "fr"]
+
+
 def test_forward_sums_all_segmentations():
     pieces = language.read_pieces(language.default_pieces())
     chance = np.append(np.random.default_rng(0).random(sum(map(len, pieces))), 0)[:, None] / 100
     known = {int(k): chance[i, 0] for i, k in enumerate(np.concatenate(pieces))}
 
     def total(word):
-        return sum(known.get(int.from_bytes(word[:n], "big"), 0) * total(word[n:]) for n in range(1, min(6, len(word)) + 1)) if word else 1.0
+        return sum(known.get(language.piece_hash(word[:n]), 0) * total(word[n:]) for n in range(1, len(word) + 1)) if word else 1.0
 
-    words = [b" the", b" weather", b"x", "é".encode(), b" nothing"]
+    words = [b" the", b" weather", b"x", "é".encode(), b" nothing", b" international"]
     assert np.allclose(language.Words(words, pieces).scores(chance)[:, 0], np.log([total(w) for w in words]))
 
 
