@@ -15,20 +15,34 @@ from lendwatch.llm.common import table
 from lendwatch.session import cut
 
 
+#: Bytes of the batches in which texts go to Python workers; a batch takes several times as much memory on either side.
+BATCH_BYTES = 8_000_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the batches of the stages that read texts, unless the session already does."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting)) > BATCH_BYTES:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    small_batches(spark)
     judged, verdict = quality.judge(docs, quality.fit_quality_model(docs, table(spark, sf_dir, "labels")))
     return judged.where(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which one of the corpus's languages is recognised."""
+    small_batches(spark)
     found, name = language.identify(docs, language.fit_language_model(docs, language.default_pieces()))
     return found.where(F.col(name)["lang"] != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     grouped, _, _, representative = simhash.near_duplicates(docs)
     return grouped.where(F.col(representative)).select(*docs.columns)
 
@@ -40,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 2,048, as pieces that carry their ids."""
+    small_batches(spark)
     return packing.pack_documents(docs, packing.default_ranks())
 
 
