@@ -8,7 +8,7 @@ corpus_pipeline = pytest.importorskip("corpus_pipeline")
 def test_all_stages_on_odd_documents(spark, odd_docs, odd_rows):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     odd_docs.write.parquet(f"{folder}/documents.parquet")
-    labels = [(i, int(i % 3 > 0), 0) for i in range(40)]
+    labels = [(i, int(i % 3 > 0), 0) for i in range(40)] + [(i, 1, 0) for i in range(100, 120)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sizes = [docs.count()]
