@@ -15,15 +15,13 @@ from lendwatch.llm.common import table
 from lendwatch.session import cut
 
 
-#: Bytes of the batches in which texts go to Python workers; a batch takes several times as much memory on either side.
-BATCH_BYTES = 8_000_000
+#: Size of the batches in which texts go to Python workers; a batch takes several times as much memory on either side.
+BATCH_SIZE = "8m"
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Bound the batches of the stages that read texts, unless the session already does."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(setting)) > BATCH_BYTES:
-        spark.conf.set(setting, BATCH_BYTES)
+    """Bound the batches of the stages that read texts, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
