@@ -22,7 +22,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,12 @@ from pyspark.sql import functions as F
 from lendwatch.llm.common import fresh_name, slices, table
 
 SPACE = "▁"
-#: Ways to part a text, finest first: letters from other characters, before space marks, not at all.
-WORDS = [re.compile(p, re.DOTALL) for p in (f"{SPACE}*[^\\W\\d_²³¹]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_²³¹])+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
+#: ASCII and common punctuation, digits and symbols, without the space mark.
+SIGNS = "\\x00-@\\[-`{-\\xbf\\xd7\\xf7\\u2000-\\u2580\\u2582-\\u2bff"
+#: Ways to part a text, finest first: letters from signs, before space marks, not at all.
+WORDS = [re.compile(p, re.DOTALL) for p in (f"{SPACE}*[^{SIGNS}{SPACE}]+|{SPACE}*[{SIGNS}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
 #: Letters of the words that a worker remembers, words merged side by side, and the longest of these.
-LETTERS_KEPT, WORDS_AT_ONCE, LONGEST = 5_000_000, 4096, 40
+LETTERS_KEPT, WORDS_AT_ONCE, LONGEST = 8_000_000, 4096, 40
 
 codecs.register_error("each_byte", lambda fault: ("�", fault.start + 1))
 
@@ -184,16 +186,20 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> t
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("ids array<int>, decoded string, checked boolean")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded string, checked boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ours = _codec(model.value)
         for batch in batches:
-            for first, end in slices(batch.array):
-                texts, rows = [t or "" for t in batch.array[first:end]], []
-                for text, ids in zip(texts, ours.encode(texts), strict=True):
-                    decoded = ours.decode(ids)
-                    rows.append((ids, decoded, ours.agrees(text, ids, decoded)))
-                yield pd.DataFrame(rows, columns=["ids", "decoded", "checked"])
+            texts = [text or "" for text in batch.to_pylist()]
+            ids, decoded, checked = [], [], []
+            for first, end in slices(texts):
+                ids += ours.encode(texts[first:end])
+            for text, own in zip(texts, ids, strict=True):
+                decoded.append(ours.decode(own))
+                checked.append(ours.agrees(text, own, decoded[-1]))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string()), pa.array(checked, pa.bool_())], ["ids", "decoded", "checked"])
 
     name = fresh_name(docs, "pieces")
     return docs.withColumn(name, encoded(F.col(text_col))), name
