@@ -133,12 +133,15 @@ def binned_shares(window: DataFrame, base: DataFrame, segments: Sequence[str] =
 
 def binned_shares_with_edges(window: DataFrame, base: DataFrame, edges: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     """As ``binned_shares`` with precomputed baseline edges."""
+    return shares_of_counts(bin_counts(window, edges, ["day", *segments], segments), bin_profile(base, edges, segments), segments)
+
+
+def shares_of_counts(counts: DataFrame, profile: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
+    """As ``binned_shares`` from the window's counts per bin and the baseline's bin profile."""
     groups = [*segments, "column_name"]
-    profile = bin_profile(base, edges, segments).select(*groups, "bin", F.col("share").alias("b"))
-    wc = bin_counts(window, edges, ["day", *segments], segments)
-    wtot = wc.groupBy("day", *groups).agg(F.sum("cnt").alias("count_used"))
-    grid = _join_on_groups(wtot, profile, groups)
-    full = _join_left(grid, wc, ["day", *groups, "bin"])
+    totals = counts.groupBy("day", *groups).agg(F.sum("cnt").alias("count_used"))
+    grid = _join_on_groups(totals, profile.select(*groups, "bin", F.col("share").alias("b")), groups)
+    full = _join_left(grid, counts, ["day", *groups, "bin"])
     return full.withColumn("a", F.coalesce(F.col("cnt"), F.lit(0)) / F.col("count_used")).drop("cnt")
 
 

@@ -183,15 +183,25 @@ def performance(
 ) -> DataFrame:
     """Classification metrics per time key (and segment), long format.
 
-    Good rows with a known actual are used. AUC comes from exact class counts
-    per distinct score; the four class metrics from one confusion aggregate.
-    Both are tiny per group and are joined back on the group keys.
+    Good rows with a known actual are used.
     """
     check_segments(df, groups)
-    used = good_rows(df).where(F.col("actual_default").isNotNull()).withColumn(key_name, time_key)
-    keys = [key_name, *groups]
-    ranks = auc_ks(roc_points(used, keys), keys).select(*keys, "auc")
-    conf = confusion(used, F.col("predicted_default"), "actual_default", keys)
+    return performance_of(rows_with_outcome(df).withColumn(key_name, time_key), [key_name, *groups])
+
+
+def rows_with_outcome(df: DataFrame) -> DataFrame:
+    return good_rows(df).where(F.col("actual_default").isNotNull())
+
+
+def performance_of(used: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The metrics of used rows, or of their counts where ``weight`` says how many rows each one stands for.
+
+    AUC comes from exact class counts per distinct score; the four class metrics
+    from one confusion aggregate. Both are tiny per group and are joined back on
+    the group keys.
+    """
+    ranks = auc_ks(roc_points(used, keys, weight=weight), keys).select(*keys, "auc")
+    conf = confusion(used, F.col("predicted_default"), "actual_default", keys, weight)
     both = _join_on_groups(conf, ranks, keys)
     metrics = class_metrics(both)
     metrics = {"ROC_AUC": F.col("auc"), **metrics}

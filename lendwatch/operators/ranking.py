@@ -28,9 +28,14 @@ def used_scores(df: DataFrame, score: str = "prob_default", actual: str = "actua
     return df.where(p.isNotNull() & ~F.isnan(p) & (p >= 0) & (p <= 1) & F.col(actual).isNotNull())
 
 
-def class_counts(df: DataFrame, groups: Sequence[str], score: str, actual: str) -> DataFrame:
+def rows_where(condition: Column, weight: str | None) -> Column:
+    """Number of rows that meet a condition; with ``weight``, each row stands for that many."""
+    return F.count_if(condition) if weight is None else F.sum(F.when(condition, F.col(weight)).otherwise(0))
+
+
+def class_counts(df: DataFrame, groups: Sequence[str], score: str, actual: str, weight: str | None = None) -> DataFrame:
     return df.groupBy(*groups, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(actual) == 1).alias("pos"), F.count_if(F.col(actual) == 0).alias("neg")
+        rows_where(F.col(actual) == 1, weight).alias("pos"), rows_where(F.col(actual) == 0, weight).alias("neg")
     )
 
 
@@ -40,13 +45,14 @@ def roc_points(
     score: str = "prob_default",
     actual: str = "actual_default",
     domain: tuple[float, float] | None = (0.0, 1.0),
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and distinct score: pos, neg, cum_pos and cum_neg
     (counts at scores >= this one), P and N (group totals)."""
     groups = list(groups)
     # One scan of the scored rows; the counts (one row per group and distinct
     # score) feed the running totals, the bucket totals and the class totals.
-    counts = cut(class_counts(df, groups, score, actual).withColumn("_ord", -F.col("_s")))
+    counts = cut(class_counts(df, groups, score, actual, weight).withColumn("_ord", -F.col("_s")))
     dom = (-domain[1], -domain[0]) if domain else None
     cum = running_totals(counts, groups, "_ord", ["pos", "neg"], domain=dom)
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -108,14 +114,16 @@ def roc_curve(df: DataFrame, score: str = "prob_default", actual: str = "actual_
     return curve.unionByName(origin)
 
 
-def confusion(df: DataFrame, predicted: Column, actual: str = "actual_default", groups: Sequence[str] = ()) -> DataFrame:
+def confusion(
+    df: DataFrame, predicted: Column, actual: str = "actual_default", groups: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     a = F.col(actual)
     return df.groupBy(*groups).agg(
-        F.count_if((predicted == 1) & (a == 1)).alias("tp"),
-        F.count_if((predicted == 1) & (a == 0)).alias("fp"),
-        F.count_if((predicted == 0) & (a == 1)).alias("fn"),
-        F.count_if((predicted == 0) & (a == 0)).alias("tn"),
-        F.count(F.lit(1)).alias("n"),
+        rows_where((predicted == 1) & (a == 1), weight).alias("tp"),
+        rows_where((predicted == 1) & (a == 0), weight).alias("fp"),
+        rows_where((predicted == 0) & (a == 1), weight).alias("fn"),
+        rows_where((predicted == 0) & (a == 0), weight).alias("tn"),
+        rows_where(F.lit(True), weight).alias("n"),
     )
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lendwatch.operators import drift as DR
@@ -46,3 +48,20 @@ def test_label_stream_matches_batch_merge(spark, sf001):
 
     want = daily_performance(merge_outcomes(source, outcomes))
     assert _rows(LB.read_performance(spark, f"{root}/state")) == _rows(want)
+
+
+def test_a_replayed_batch_is_counted_once(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = spark.read.parquet(f"{sf001}/monitor_source.parquet")
+    baseline = spark.read.parquet(f"{sf001}/monitor_baseline.parquet")
+
+    def run():
+        MT.refresh_daily_metrics(spark, f"{root}/landing", source.schema, baseline, f"{root}/state", f"{root}/ckpt")
+
+    source.write.parquet(f"{root}/landing")
+    monkeypatch.setattr(MT, "_replace_days", lambda *_: 1 / 0)  # stops after the batch's counts are stored
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+    assert _rows(MT.read_performance(spark, f"{root}/state")) == _rows(daily_performance(source))
