@@ -190,16 +190,14 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> t
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ours = _codec(model.value)
         for batch in batches:
-            texts = [text or "" for text in batch.to_pylist()]
-            ids, decoded, checked = [], [], []
-            for first, end in slices(texts):
-                ids += ours.encode(texts[first:end])
-            for text, own in zip(texts, ids, strict=True):
-                decoded.append(ours.decode(own))
-                checked.append(ours.agrees(text, own, decoded[-1]))
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string()), pa.array(checked, pa.bool_())], ["ids", "decoded", "checked"])
+            every = batch.to_pylist()
+            for first, end in slices(every):
+                texts = [text or "" for text in every[first:end]]
+                ids = ours.encode(texts)
+                decoded = [ours.decode(own) for own in ids]
+                checked = [ours.agrees(*row) for row in zip(texts, ids, decoded, strict=True)]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string()), pa.array(checked, pa.bool_())], ["ids", "decoded", "checked"])
 
     name = fresh_name(docs, "pieces")
     return docs.withColumn(name, encoded(F.col(text_col))), name
