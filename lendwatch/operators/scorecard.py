@@ -149,6 +149,14 @@ def scorecard_attributions(apps_current: DataFrame, card: Scorecard) -> DataFram
     wide = apps_current.select("applicant_id", *[contrib[f].alias(f) for f in feats])
     return wide.unpivot(["applicant_id"], feats, "feature", "contribution")
 
+def main_reasons(card: Scorecard, means: dict[str, float | None], n: int) -> Column:
+    """Names of the n features that raise a row's log-odds most against the means, largest first, ties by name."""
+    parts = [F.struct((F.lit(-w) * (clean_number(f) - F.lit(means[f]))).alias("fall"), F.lit(f).alias("feature"))
+             for f, w, _ in card.terms if means[f] is not None]
+    if not parts:
+        return F.array().cast("array<string>")
+    raising = F.filter(F.array(*parts), lambda part: part["fall"] < 0)
+    return F.transform(F.slice(F.array_sort(raising), 1, n), lambda part: part["feature"])
 
 
 def all_features_used(features: list[str]) -> Column:

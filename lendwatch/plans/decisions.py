@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwatch import schema as S
 from lendwatch.operators import decisions as D
 from lendwatch.operators.outcomes import latest_outcomes
+from lendwatch.operators.replay import replay_decisions
+from lendwatch.plans.applicants import applications
+from lendwatch.plans.sql_parts import scorecard_probability
 from lendwatch.sources.tables import read_table
 
 
@@ -118,3 +121,28 @@ SELECT date_trunc('week', scored_at)::DATE AS week_start, count(*)::BIGINT AS n,
        count(*) FILTER (WHERE prob_default IS NULL OR isnan(prob_default))::BIGINT AS n_missing_prob
 FROM decision_log GROUP BY 1
 """
+
+
+def replay_logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat every logged decision with the application and production version of its moment."""
+    weights, aliases = (read_table(spark, data_dir, name) for name in ("scorecard_weights", "model_aliases"))
+    return replay_decisions(decision_log(spark, data_dir), applications(spark, data_dir), weights, aliases)
+
+
+_TERMS_SQL = ", ".join(
+    f"max(CASE WHEN feature = '{f}' THEN weight END) AS w_{f}, max(CASE WHEN feature = '{f}' THEN centre END) AS c_{f}"
+    for f in S.FEATURES_MODEL_ORDER
+)
+
+REPLAY_LOGGED_DECISIONS_SQL = f"""
+WITH al AS (SELECT set_at, max(lower(trim(model_version))) AS v FROM model_aliases WHERE lower(trim(alias)) = 'production' GROUP BY 1),
+app AS (SELECT DISTINCT ON (applicant_id, submitted_at) * FROM loan_applications),
+wv AS (SELECT lower(trim(model_version)) AS v, max(CASE WHEN feature = '(intercept)' THEN weight END) AS w0, {_TERMS_SQL}
+       FROM scorecard_weights GROUP BY 1),
+d AS (SELECT d.applicant_id, d.scored_at, d.decision, app.submitted_at, al.v AS model_version,
+             CASE WHEN wv.v IS NOT NULL AND app.applicant_id IS NOT NULL THEN {scorecard_probability('wv', 'app')} END AS prob_replayed
+      FROM decision_log d ASOF LEFT JOIN app ON d.applicant_id = app.applicant_id AND d.scored_at >= app.submitted_at
+      ASOF LEFT JOIN al ON d.scored_at >= al.set_at LEFT JOIN wv ON wv.v = al.v),
+r AS (SELECT *, CASE WHEN prob_replayed > 0.35 THEN 'DECLINE' WHEN prob_replayed <= 0.35 THEN 'APPROVE' END AS decision_replayed FROM d)
+SELECT *, decision = decision_replayed AS reproduced FROM r
+"""

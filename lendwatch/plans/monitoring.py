@@ -11,6 +11,7 @@ from lendwatch import schema as S
 from lendwatch.operators import drift as DR
 from lendwatch.operators import monitor as M
 from lendwatch.operators import ranking as R
+from lendwatch.operators.calibration import calibrate
 from lendwatch.operators.outcomes import attach_latest_outcomes as attach
 from lendwatch.plans.sql_parts import (
     GOOD_BASELINE_ROW_SQL,
@@ -50,6 +51,11 @@ def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.where(F.col("auc").isNotNull()).select("day", "auc", "count_used")
 
 
+def calibrate_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rate really observed for each range of scores, and the decision it calls for."""
+    return calibrate(M.rows_with_outcome(source(spark, data_dir)))
+
+
 def audit_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.audit(source(spark, data_dir))
 

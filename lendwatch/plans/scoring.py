@@ -303,3 +303,38 @@ def custom_batch_model(spark: SparkSession, data_dir: str, version: str = "v1")
     model = ScreeningModel(intercept=card.intercept, terms=card.terms)
     cur = current(spark, data_dir)
     return run_batch_model(cur, model, ["applicant_id", *S.FEATURES_TABLE_ORDER], ScreeningModel.OUTPUT)
+
+
+DECLINE_NOTICE_SCHEMA = "applicant_id string, batch_id bigint, prob_default double, reasons array<string>"
+
+
+def decline_notices(spark: SparkSession, data_dir: str, n: int = 4, alias: str = "production") -> DataFrame:
+    """Every newly landed application that the production version declines, with its main reasons.
+
+    Reasons are the features that raise the log-odds most against the mean of
+    current applications, at most ``n``.
+    """
+    version = resolve_alias(_aliases(spark, data_dir), alias)
+    card = SC.load_scorecard(weights(spark, data_dir), version) if version else None
+    if card is None:
+        return spark.createDataFrame([], DECLINE_NOTICE_SCHEMA)
+    arrivals = read_table(spark, data_dir, "new_applications", S.application_schema(with_label=False, arrivals=True))
+    declined = arrivals.withColumn("prob_default", card.probability()).where(decision("prob_default") == "DECLINE")
+    reasons = SC.main_reasons(card, SC.feature_means(current(spark, data_dir), card.features), n)
+    return declined.select("applicant_id", "batch_id", "prob_default", reasons.alias("reasons"))
+
+
+def _decline_notices_sql() -> str:
+    means = ", ".join(f"avg(CASE WHEN NOT isnan({f}::DOUBLE) THEN {f}::DOUBLE END) AS m_{f}" for f in S.FEATURES_MODEL_ORDER)
+    parts = ", ".join(f"{{'c': -wa.w_{f} * (a.{f}::DOUBLE - mn.m_{f}), 'f': '{f}'}}" for f in S.FEATURES_MODEL_ORDER)
+    return f"""
+WITH {CURRENT_APPLICATIONS_CTE}, {_alias_scorecard_cte('production', 'wa')}, mn AS (SELECT {means} FROM cur),
+s AS (SELECT a.applicant_id, a.batch_id, {scorecard_probability('wa', 'a')} AS prob_default, [{parts}] AS parts
+      FROM new_applications a, wa, mn WHERE wa.w0 IS NOT NULL)
+SELECT applicant_id, batch_id, prob_default,
+       list_transform(list_sort(list_filter(parts, lambda x: x.c < 0))[1:4], lambda x: x.f) AS reasons
+FROM s WHERE prob_default > 0.35
+"""
+
+
+DECLINE_NOTICES_SQL = _decline_notices_sql()
