@@ -3,14 +3,17 @@
 Pages of a host come from one template. Elements (told apart by their path of
 block elements, classes and ids) that occur equally often on each of the host's
 pages form an equivalence class. Valid classes, those found on most pages, nest
-into the host's template; the text left between its elements fills slots. A slot
-counts as main text unless its names or its texts speak against it: menus and
-other link lists, notices that read the same everywhere, and elements named as
-header, footer, sidebar, advert, form or comments.
-
-Occurrence vectors are compared by a commutative hash over pages, and all
-counts aggregate per (host, path) inside each batch before the shuffle, so a host
-may have any number of pages.
+into the host's template; every text belongs to the slot of the innermost
+template element around it. A slot is judged by what all pages put into it:
+text that reads the same everywhere is a notice, text that is mostly links is a
+menu. Names add to this: elements named as header, footer, sidebar, advert, form
+or comments never count, and on a page with text in an element named as article
+that text goes before text outside it, unless there is hardly any.
+
+Occurrence vectors are compared by sums of hashes over pages, and all counts
+aggregate per (host, path) inside each batch before the shuffle, so a host may
+have any number of pages. Only template elements, which most pages of the host
+hold, are ever gathered per host.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.common import fresh_name, table
@@ -51,6 +54,12 @@ SIDE_NAMES = frozenset(
 )
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
+#: Headings of any level, as paths name them: numbers in names become one sign.
+HEADING = "h#"
+#: Pages on which a text must read the same to be a notice.
+NOTICE_PAGES = 5
+#: Text outside the article goes first only where it is this many times longer.
+HARDLY_ANY = 4
 
 
 def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -97,7 +106,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 path.pop()
             if path and path[-1] == "p":
                 path.pop()
-            names = " ".join(sorted({n for found in NAMES.findall(mark["rest"]) for n in "".join(found).lower().split()}))
+            names = " ".join(sorted({n for found in NAMES.findall(mark["rest"]) for n in "".join(found).lower().replace("/", "|").split()}))
             path.append(re.sub(r"\d+", "#", f"{tag}.{names}" if names else tag))
             yield tuple(path), "", 0
     if at < len(page):
@@ -129,7 +138,7 @@ def _path_counts(host_pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 mark = xxhash.xxh64_intdigest(text) >> 1
                 row[0] += 1
                 row[1] += starts[path]
-                row[2] ^= xxhash.xxh64_intdigest(f"{page_key} {starts[path]}") >> 1
+                row[2] += xxhash.xxh64_intdigest(f"{page_key} {starts[path]}") >> 24
                 row[3] += len(text)
                 row[4] += min(len(text), links[path])
                 row[5] = mark if row[5] is None else min(row[5], mark)
@@ -137,42 +146,66 @@ def _path_counts(host_pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*k, *v) for k, v in found.items()], columns=["host", "path", "pages", "starts", "vector", "chars", "linked", "low", "high"])
 
 
-def main_paths(paths: pd.DataFrame) -> list[str]:
-    """The paths of a host whose text belongs to the article, from its rows of (path, pages, starts, vector, ...)."""
-    host_pages = paths["pages"].max()
-    rows = {tuple(r.path.split("/")) if r.path else (): r for r in paths.itertuples()}
-    classes = defaultdict(list)
-    for path, row in rows.items():
-        classes[row.pages, row.starts, row.vector].append(path)
-    template = {()}
-    for (pages, starts, _), members in classes.items():
-        if 2 * pages >= host_pages and (starts == pages or len(members) > 1):
-            template.update(members)
-
-    def slot(path: tuple[str, ...]) -> tuple[str, ...]:
-        while path not in template:
-            path = path[:-1]
-        return path
-
-    chars, linked, same = Counter(), Counter(), defaultdict(lambda: True)
-    for path, row in rows.items():
-        own = slot(path)
-        chars[own] += row.chars
-        linked[own] += row.linked
-        same[own] &= row.chars == 0 or row.pages >= 5 and row.low == row.high
-
-    def in_article(path: tuple[str, ...]) -> bool:
-        return any(named(p, MAIN_TAGS, MAIN_NAMES) and not named(p, SIDE_TAGS, SIDE_NAMES) for p in path if not p.startswith("body"))
-
-    article = any(in_article(p) and rows[p].chars for p in rows)
-    kept = []
-    for path in rows:
-        own, inner = slot(path), in_article(path)
-        aside = any(named(p, SIDE_TAGS, SIDE_NAMES) for p in path) or (not inner and any(p.split(".")[0] == "header" for p in path))
-        if aside or article and not inner or not inner and (same[own] or 2 * linked[own] > chars[own]):
-            continue
-        kept.append("/".join(path))
-    return kept
+def in_article(path: Sequence[str]) -> bool:
+    return any(named(p, MAIN_TAGS, MAIN_NAMES) and not named(p, SIDE_TAGS, SIDE_NAMES) for p in path if not p.startswith("body"))
+
+
+def beside_article(path: Sequence[str]) -> bool:
+    return any(named(p, SIDE_TAGS, SIDE_NAMES) for p in path) or any(p.split(".")[0] == "header" for p in path) and not in_article(path)
+
+
+def judged_slots(slots: pd.DataFrame) -> pd.DataFrame:
+    """One row for a host: its slots, and those of them that hold notices or menus, each as lines.
+
+    A text that repeats is a notice only if other text of its kind (inside or
+    outside the article) differs between pages; else the pages are copies.
+    """
+    rows = [(tuple(r.slot.split("/")), r) for r in slots.itertuples() if r.chars]
+    judged = [(in_article(path), path, r) for path, r in rows if not beside_article(path)]
+    varied = {inner for inner, _, r in judged if not r.same}
+    out = [
+        r.slot
+        for inner, path, r in judged
+        if r.same and inner in varied and not (inner and path[-1].split(".")[0] == HEADING) or not inner and 2 * r.linked > r.chars
+    ]
+    return pd.DataFrame({"host": [slots["host"].iloc[0]], "slots": ["\n".join(slots["slot"])], "dull": ["\n".join(out)]})
+
+
+def main_text_of(page: str | None, slots: set[str], dull: set[str], seen: dict[tuple[str, ...], int]) -> str:
+    """The page's text in slots that are not dull. ``seen`` keeps the place of each path: 0 out, 1 plain, 2 article."""
+
+    def place(path: tuple[str, ...]) -> int:
+        if beside_article(path):
+            return 0
+        depth = next((d for d in range(len(path), 0, -1) if "/".join(path[:d]) in slots), 0)
+        inner = in_article(path)
+        if "/".join(path[:depth]) in dull and (not inner or in_article(path[:depth])):
+            return 0
+        return 1 + inner
+
+    found: tuple[list[str], list[str], list[str]] = ([], [], [])
+    for path, text, _ in blocks(page):
+        if text:
+            if path not in seen:
+                seen[path] = place(path)
+            found[seen[path]].append(text)
+    plain, article = " ".join(found[1]), " ".join(found[2])
+    return article if article and HARDLY_ANY * len(article) >= len(plain) else plain
+
+
+def host_slots(paths: DataFrame) -> DataFrame:
+    """(host, slots, dull) from the counts of each host's paths."""
+    sizes = paths.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    alike = Window.partitionBy("host", "pages", "starts", "vector")
+    common = paths.join(sizes, "host").where("2 * pages >= host_pages").withColumn("members", F.count(F.lit(1)).over(alike))
+    templates = common.where("starts = pages OR members > 1").groupBy("host").agg(F.collect_list("path").alias("template"))
+    around = F.filter("template", lambda t: F.concat("path", F.lit("/")).startswith(F.concat(t, F.lit("/"))))
+    innermost = F.array_max(F.transform(around, lambda t: F.struct(F.length(t).alias("n"), t.alias("path"))))["path"]
+    repeats = (F.col("chars") == 0) | (F.col("pages") >= NOTICE_PAGES) & (F.col("low") == F.col("high"))
+    slots = paths.join(templates, "host", "left").groupBy("host", F.coalesce(innermost, F.lit("")).alias("slot")).agg(
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.bool_and(repeats).alias("same")
+    )
+    return slots.groupBy("host").applyInPandas(judged_slots, "host string, slots string, dull string")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> tuple[DataFrame, str]:
@@ -181,7 +214,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     White space inside a block becomes one space, and blocks are joined by one
     space in page order. Null and empty pages have an empty text. Pages with a
     null URL, or one without a host, share one template. Repeated rows give the
-    same text; a host with a single page is judged by names and links alone.
+    same text; a host with a single page is judged by names and links alone. An
+    empty table gives an empty result.
     """
     hosts = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     counted = hosts.mapInPandas(
@@ -189,26 +223,23 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     )
     paths = counted.groupBy("host", "path").agg(
         *[F.sum(c).alias(c) for c in ("pages", "starts", "chars", "linked")],
-        F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
-
-    def template(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [main_paths(rows)]})
-
-    templates = cut(paths.groupBy("host").applyInPandas(template, "host string, paths array<string>"))
+        F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
+    templates = cut(host_slots(cut(paths)))
 
     @F.pandas_udf("string")
-    def main_text(page_html: pd.Series, kept: pd.Series) -> pd.Series:
-        sets: dict[tuple, set] = {}
+    def main_text(page_html: pd.Series, slots: pd.Series, dull: pd.Series) -> pd.Series:
+        hosts: dict[tuple, tuple[set[str], set[str], dict]] = {}
         out = []
-        for page, own in zip(page_html, kept, strict=True):
-            key = tuple(own) if own is not None else ()
-            wanted = sets.setdefault(key, set(key))
-            out.append(" ".join(text for path, text, _ in blocks(page) if text and "/".join(path) in wanted))
+        for page, *own in zip(page_html, slots, dull, strict=True):
+            key = tuple(own)
+            if key not in hosts:
+                hosts[key] = (*(set((lines or "").split("\n")) - {""} for lines in own), {})
+            out.append(main_text_of(page, *hosts[key]))
         return pd.Series(out, dtype=object)
 
     name = fresh_name(pages, "main_text")
     rows = pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col(url_col)).alias("host"))
-    joined = rows.join(templates, "host", "left").select("page", main_text(F.col("page")[html_col], F.col("paths")).alias("text"))
+    joined = rows.join(templates, "host", "left").select("page", main_text(F.col("page")[html_col], F.col("slots"), F.col("dull")).alias("text"))
     return joined.select("page.*", F.col("text").alias(name)), name
 
 

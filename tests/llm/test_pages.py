@@ -31,6 +31,45 @@ def test_article_tags_win(spark):
     assert found.first()[name] == "Head One two"
 
 
+def main_texts(spark, rows):
+    found, name = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r["page_id"]: r[name] for r in found.collect()}
+
+
+def test_host_with_and_without_article_tags(spark):
+    """Pages made up for the test; each second one names its article, and all carry a notice around or inside it."""
+    texts = {i: f"{prose(i, 25)} {prose(i + 300, 25)}" for i in range(20)}
+    notice = "<div class=hint>Read our terms before you go on</div>"
+
+    def body(i):
+        return f"<article><h1>Title {i}</h1>{notice}<p>{texts[i]}</p></article>" if i % 2 else f"{notice}<div><h1>Title {i}</h1><p>{texts[i]}</p></div>"
+
+    rows = [(i, f"http://mixed.example/{i}", f"<html><body><ul><li><a href=/>Home {i}</a></ul>{body(i)}</body></html>") for i in texts]
+    want = {i: f"Title {i} {' '.join(t.split())}" for i, t in texts.items()}
+    for copies in (1, 2):
+        got = main_texts(spark, rows * copies)
+        assert {i: t for i, t in got.items() if i % 2 == 0} == {i: t for i, t in want.items() if i % 2 == 0}
+        assert all(want[i].removeprefix(f"Title {i} ") in got[i] for i in texts)
+
+
+def test_notice_inside_every_article(spark):
+    """Pages made up for the test."""
+    page = "<article><h1>Same title</h1><div class=hint>Read our terms</div><p>{}</p></article>"
+    rows = [(i, "http://a.example/", page.format(prose(i, 20))) for i in range(8)]
+    assert main_texts(spark, rows) == {i: f"Same title {prose(i, 20)}" for i in range(8)}
+    copies = [(i, "http://b.example/", page.format("one text")) for i in range(8)]
+    assert set(main_texts(spark, copies).values()) == {"Same title Read our terms one text"}
+
+
+def test_short_named_element_does_not_hide_the_text(spark):
+    html = f"<div class=entry>Skip</div><section><p>{prose(4, 40)}</p></section>"
+    assert main_texts(spark, [(1, "http://a.example/", html)]) == {1: prose(4, 40)}
+
+
+def test_no_pages(spark):
+    assert main_texts(spark, []) == {}
+
+
 def test_reputation_shrinks(spark):
     outcomes = [("a.bad.com", 0)] * 60 + [("b.bad.com", 0)] * 2 + [("x.good.com", 1)] * 60 + [("y.good.com", 0)] + [("z.org", None)]
     hosts = [(h,) for h in ("a.bad.com", "b.bad.com", "c.bad.com", "x.good.com", "y.good.com", "z.org", "")]
