@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from lendwatch.llm.common import table
 from lendwatch.session import cut
 
-#: Public suffixes of two labels that commonly hold registered domains.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
+#: Under a country's domain, these second labels hold registered domains of their own (``co.uk``, ``com.sg``).
+TWO_LABEL_SUFFIX = r"^(ac|co|com|edu|go|gob|gouv|gov|govt|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 MOST_RULES = 1_000
 LEVELS = ("suffix", "domain", "host")
 
@@ -37,13 +37,14 @@ def path_of(url: Column) -> Column:
 
 
 def suffix_of(host: Column) -> Column:
+    """The part of a host under which domains are registered."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(two.rlike(TWO_LABEL_SUFFIX), two).otherwise(F.substring_index(host, ".", -1))
 
 
 def domain_of(host: Column) -> Column:
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    return F.when(two.rlike(TWO_LABEL_SUFFIX), F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:

@@ -79,6 +79,18 @@ def test_reputation_shrinks(spark):
     assert share["x.good.com"] > 0.9 and share["y.good.com"] > 0.3 and 0.2 < share["z.org"] < 0.8
 
 
+def test_sites_under_a_country_suffix_are_unrelated(spark):
+    outcomes = [("www.bad.com.sg", 0)] * 400 + [(f"s{i}.com.sg", 1) for i in range(40)]
+    hosts = [(h,) for h in {h for h, _ in outcomes} | {"new.bad.com.sg", "other.com.sg", "a.co"}]
+    rows = host_reputation(spark.createDataFrame(hosts, "host string"), spark.createDataFrame(outcomes, "host string, good int")).collect()
+    share = {r["host"]: r["good_share"] for r in rows}
+    assert share["new.bad.com.sg"] < 0.2 < share["other.com.sg"]
+
+
+def test_no_urls(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "host string, good int"), {}).count() == 0
+
+
 def test_rules_and_odd_urls(spark):
     urls = ["http://A.Example.org/es/1?q", "https://example.org/en/12", "https://notexample.org/en/12#x", "x://example.org", None, "none", "http://k.com?://x/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
