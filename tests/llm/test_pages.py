@@ -1,5 +1,7 @@
+from pyspark.sql import functions as F
+
 from lendwatch.llm.templates import extract_main_text
-from lendwatch.llm.urls import host_reputation, judge_urls
+from lendwatch.llm.urls import domain_of, host_reputation, judge_urls
 from tests.llm.conftest import prose
 
 
@@ -79,12 +81,10 @@ def test_reputation_shrinks(spark):
     assert share["x.good.com"] > 0.9 and share["y.good.com"] > 0.3 and 0.2 < share["z.org"] < 0.8
 
 
-def test_sites_under_a_country_suffix_are_unrelated(spark):
-    outcomes = [("www.bad.com.sg", 0)] * 400 + [(f"s{i}.com.sg", 1) for i in range(40)]
-    hosts = [(h,) for h in {h for h, _ in outcomes} | {"new.bad.com.sg", "other.com.sg", "a.co"}]
-    rows = host_reputation(spark.createDataFrame(hosts, "host string"), spark.createDataFrame(outcomes, "host string, good int")).collect()
-    share = {r["host"]: r["good_share"] for r in rows}
-    assert share["new.bad.com.sg"] < 0.2 < share["other.com.sg"]
+def test_registered_domains(spark):
+    want = {"www.bad.com.sg": "bad.com.sg", "a.b.co.uk": "b.co.uk", "x.y.example.org": "example.org", "co.uk": "co.uk", "a.co": "a.co", "": ""}
+    rows = spark.createDataFrame([(h,) for h in want], "host string").select("host", domain_of(F.col("host")).alias("domain")).collect()
+    assert {r["host"]: r["domain"] for r in rows} == want
 
 
 def test_no_urls(spark):
