@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: White space of the split pattern. Runs from this length on would exhaust its matcher, so they are merged as one piece.
 LONG_GAP = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
+#: Bytes of ids after which a task passes its pieces on, so that it never holds a second copy of a whole batch.
+PASSED_ON = 1_000_000
 PIECE_SCHEMA = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -101,8 +103,9 @@ def pack_documents(
     bases = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
     def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["id", *(c.split()[0] for c in PIECE_SCHEMA.split(", "))]
         for batch in batches:
-            out = []
+            out, size = [], 0
             for doc, at, ids in zip(batch["id"], batch["at"], batch["ids"], strict=True):
                 n, start = len(ids) // 4, 0
                 while start < n:
@@ -110,8 +113,11 @@ def pack_documents(
                     length = min(n - start, window - offset)
                     piece = ids[4 * start : 4 * (start + length)]
                     out.append((doc, start, length, zlib.crc32(piece), n, sequence, offset, piece))
-                    start += length
-            yield pd.DataFrame(out, columns=["id", *(c.split()[0] for c in PIECE_SCHEMA.split(", "))])
+                    start, size = start + length, size + len(piece)
+                    if size >= PASSED_ON:
+                        yield pd.DataFrame(out, columns=columns)
+                        out, size = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     # One row for each partition of the first pass: 16 bytes for every 100 MB of text or so.
     placed = line.join(F.broadcast(bases), "part").select("id", (F.col("base") + F.col("at")).alias("at"), "ids")
