@@ -16,7 +16,7 @@ from lendwatch.session import cut
 
 
 #: Size of the batches in which texts go to Python workers; a batch takes several times as much memory on either side.
-BATCH_SIZE = "8m"
+BATCH_SIZE = "2m"
 
 
 def small_batches(spark: SparkSession) -> None:

@@ -29,8 +29,8 @@ from lendwatch.session import cut
 
 SEED = 42
 BLOCK = 1 << 15
-#: Variants compared at once in a task (8 bytes each, and as much again for their owners).
-VARIANTS_AT_ONCE = 4_000_000
+#: Variants compared at once in a task. Each takes 40 bytes while they are sorted together with their owners.
+VARIANTS_AT_ONCE = 500_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:

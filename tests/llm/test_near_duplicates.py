@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import xxhash
 
@@ -67,6 +69,15 @@ def test_large_buckets_are_dealt_further(monkeypatch):
     assert joined() == whole
 
 
+def test_comparing_variants_takes_little_memory():
+    prints = np.random.default_rng(6).integers(0, 1 << 63, 20_000, dtype=np.uint64)
+    tracemalloc.start()
+    bucket_links(prints, 3, 4, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
+
+
 def test_near_duplicate_documents(odd_docs, odd_rows, no_docs):
     table, fp, component, first = near_duplicates(odd_docs)
     rows = table.collect()

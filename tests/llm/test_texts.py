@@ -111,6 +111,8 @@ def test_quality_rules(spark, odd_docs, no_docs):
     assert all(r["base_failed"] == (r["n_words"] < 50 or 2 * r["n_repeat_words"] > r["n_words"]) for r in rows.values())
     assert not any(r["kept"] and r["base_failed"] for r in rows.values())
     assert quality.judge(no_docs, quality.fit_quality_model(no_docs, labels))[0].count() == 0
+    # One Python worker a core: each further step in Python keeps one more.
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_marginals_match_enumeration():
