@@ -255,3 +255,17 @@ def test_segments_must_be_few_strings(spark, ties):
         check_segments(df, ["prob_default"])
     with pytest.raises(ValueError):
         check_segments(df, ["seg"] * 6)
+
+
+def test_hot_keys_are_not_looked_for_key_by_key(spark, monkeypatch):
+    """Without a large group of keys, only the groups are counted; with one, the other keys in it are told apart."""
+    from lendwatch.operators.joins import hot_keys
+
+    table = type(spark.range(1))
+    counted, group_by = [], table.groupBy
+    monkeypatch.setattr(table, "groupBy", lambda df, *by: counted.append(by) or group_by(df, *by))
+    assert hot_keys(spark.range(20_000).selectExpr("concat('k', id) AS k"), "k") == []
+    assert len(counted) == 1 and not isinstance(counted[0][0], str)
+    monkeypatch.setattr("lendwatch.operators.joins.HASH_GROUPS", 2)
+    mixed = spark.range(1000).selectExpr("CASE WHEN id < 100 THEN 'HOT' WHEN id < 300 THEN NULL ELSE concat('k', id) END AS k")
+    assert hot_keys(mixed, "k") == ["HOT"]
