@@ -269,3 +269,27 @@ def test_hot_keys_are_not_looked_for_key_by_key(spark, monkeypatch):
     monkeypatch.setattr("lendwatch.operators.joins.HASH_GROUPS", 2)
     mixed = spark.range(1000).selectExpr("CASE WHEN id < 100 THEN 'HOT' WHEN id < 300 THEN NULL ELSE concat('k', id) END AS k")
     assert hot_keys(mixed, "k") == ["HOT"]
+
+
+def test_both_model_versions_are_trained_on_one_stored_split(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from lendwatch.plans import models
+
+    class Trained(Exception):
+        pass
+
+    def train(spark, data_dir, params, split=None):
+        used.append(split)
+        if len(used) == 2:
+            raise Trained
+        return SimpleNamespace(model_path="", auc=0.6)
+
+    used = []
+    monkeypatch.setattr(models, "stored_split", lambda *_: object())
+    monkeypatch.setattr(models, "train", train)
+    monkeypatch.setattr(models, "PipelineModel", SimpleNamespace(load=lambda path: None))
+    monkeypatch.setattr(models.REG, "register_version", lambda *_, **__: None)
+    with pytest.raises(Trained):
+        models.trained_model_rollback(spark, "")
+    assert used[0] is not None and used[0] is used[1]
