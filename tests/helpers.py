@@ -9,6 +9,27 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class CountingModel:
+    """Gives a default score that follows one column, and counts the rows that it scores."""
+
+    def __init__(self, spark: SparkSession, column: str):
+        self.column, self.scored = column, spark.sparkContext.accumulator(0)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        scored = self.scored
+
+        @F.pandas_udf("double")
+        def chance(x: pd.Series) -> pd.Series:
+            scored.add(len(x))
+            return 1 / (2 + x.fillna(0).abs())
+
+        with_chance = rows.withColumn("_chance", chance.asNondeterministic()(F.col(self.column).cast("double")))
+        return with_chance.withColumn("probability", array_to_vector(F.array(1 - F.col("_chance"), F.col("_chance")))).drop("_chance")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
