@@ -67,14 +67,17 @@ def run_lifecycle(
     labelled applications before the cutoff there is nothing to learn, and the
     job fails before it writes anything.
     """
-    current = A.current_applications(apps).withColumnsRenamed({S.LABEL: "actual_default", "submitted_at": "scored_at"})
+    # Stored, since joining the outcomes reads the current applications more than once.
+    current = cut(A.current_applications(apps).withColumnsRenamed({S.LABEL: "actual_default", "submitted_at": "scored_at"}))
     known = cut(merge_outcomes(current, outcomes))
     train_before(spark, known, cutoff, store, params)
     model = REG.load_aliased_model(spark, f"{store}/registry", MD.MODEL_NAME, PRODUCTION)
-    scored = TR.predict(model, known, S.DECISION_THRESHOLD).withColumnRenamed("predicted", "predicted_default")
     early = F.col("scored_at") < F.lit(cutoff)
-    scored.where(~early).write.parquet(f"{store}/monitor_source")
-    scored.where(early & F.col("actual_default").isNotNull()).drop("scored_at").write.parquet(f"{store}/monitor_baseline")
+    # Each part is picked before it is scored, so that no row is scored twice.
+    parts = {"monitor_source": known.where(~early), "monitor_baseline": known.where(early & F.col("actual_default").isNotNull()).drop("scored_at")}
+    for name, rows in parts.items():
+        scored = TR.predict(model, rows, S.DECISION_THRESHOLD).withColumnRenamed("predicted", "predicted_default")
+        scored.write.parquet(f"{store}/{name}")
     return monthly_report(spark.read.parquet(f"{store}/monitor_source"), spark.read.parquet(f"{store}/monitor_baseline"))
 
 

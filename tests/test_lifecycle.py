@@ -6,12 +6,14 @@ import pytest
 
 from lendwatch import schema as S
 from lendwatch.operators.training import TreeParams
+from lendwatch.plans import lifecycle as L
 from lendwatch.plans import models as MD
 from lendwatch.plans.applicants import applications
 from lendwatch.plans.lifecycle import run_lifecycle
 from lendwatch.plans.registry import load_aliased_model
 from lendwatch.session import new_run_dir
 from lendwatch.sources.tables import read_table
+from tests.helpers import CountingModel
 
 CUTOFF = date(2024, 1, 1)
 
@@ -42,3 +44,11 @@ def test_lifecycle(spark, sf001):
 def test_nothing_to_learn(spark, sf001):
     with pytest.raises(ValueError, match="no labelled applications"):
         run_lifecycle(spark, applications(spark, sf001), read_table(spark, sf001, "outcomes"), new_run_dir(spark, "lifecycle_test"), date(2000, 1, 1))
+
+
+def test_each_application_is_scored_once(spark, sf001, monkeypatch):
+    model, store = CountingModel(spark, "fico_score"), new_run_dir(spark, "lifecycle_test")
+    monkeypatch.setattr(L.REG, "load_aliased_model", lambda *args: model)
+    apps, outcomes = applications(spark, sf001), read_table(spark, sf001, "outcomes")
+    run_lifecycle(spark, apps, outcomes, store, CUTOFF, TreeParams(n_estimators=1, max_depth=1))
+    assert model.scored.value == sum(spark.read.parquet(f"{store}/{name}").count() for name in ("monitor_source", "monitor_baseline"))
